@@ -42,7 +42,7 @@ def _age_group(d: str, as_of_year: int) -> str:
 
 # Staging ------------------------------------------------------------------------------
 PLAN_PICK_CTE = """plan_pick AS (
-  SELECT s.user_id, s.subscription_id, s.plan_id
+  SELECT DISTINCT s.user_id, s.subscription_id, s.plan_id
   FROM subscriptions s
   JOIN (SELECT user_id, min(subscription_id) AS sid FROM subscriptions
         WHERE subscription_id IS NOT NULL GROUP BY user_id) f
