@@ -34,8 +34,13 @@ from starforge.plans.warehouse import REPORT_DATE, build_star, clean_dimensions,
 from starforge.session import new_work_dir
 from starforge.sources.catalog import read_sources, read_table
 from starforge.sources.csv import read_csv_text
-from starforge.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SNAPSHOT_COLUMNS, UNIQUE_COLUMNS
+from starforge.sources.ingest import ingest_sources
+from starforge.sources.jdbc import read_ranges
+from starforge.sources.schemas import (
+    FOREIGN_KEYS, PRIMARY_KEYS, SNAPSHOT_COLUMNS, SOURCE_SCHEMAS, UNIQUE_COLUMNS, WAREHOUSE_SCHEMAS,
+)
 from starforge.sources.store import TableStore
+from starforge.streaming import diary as streams
 
 
 def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -394,3 +399,77 @@ def assign_identity_keys(spark, source_dir):
 
 def member_identity_clusters(spark, source_dir):
     return identity_clusters(read_table(spark, source_dir, "members"))
+
+
+# Streams ------------------------------------------------------------------------------
+def _diary_stream(spark, source_dir):
+    return streams.read_stream(spark, source_dir, "diary_entries", "diary_entries.parquet")
+
+
+def diary_stream_dedupe(spark, source_dir):
+    work = new_work_dir(spark, "diary_dedupe")
+    streams.dedupe_diary(_diary_stream(spark, source_dir), f"{work}/table", f"{work}/progress")
+    return spark.read.schema(SOURCE_SCHEMAS["diary_entries"]).parquet(f"{work}/table")
+
+
+def _store_with_members_and_dates(spark, source_dir, label: str) -> TableStore:
+    src = _src(spark, source_dir, "members", "subscriptions", "subscription_plans", "watch_log")
+    store = new_store(spark, label)
+    store.append_new_keys(
+        "stage_member",
+        staging.stage_member(src["members"], src["subscriptions"], src["subscription_plans"]),
+        ["user_id"],
+    )
+    load.extend_dates(store, "stage_date", staging.observed_dates(src["watch_log"]))
+    load.load_dimension(store, "dim_date", REPORT_DATE)
+    return store
+
+
+def diary_stream_fact_append(spark, source_dir):
+    store = _store_with_members_and_dates(spark, source_dir, "diary_stream_fact")
+    streams.append_fact_stream(_diary_stream(spark, source_dir), store, f"{store.root}/progress")
+    return store.read("fact_diary", WAREHOUSE_SCHEMAS["fact_diary"])
+
+
+def watch_stream_date_dimension(spark, source_dir):
+    store = new_store(spark, "watch_stream_dates")
+    stream = streams.read_stream(spark, source_dir, "watch_log", "watch_log.parquet")
+    streams.grow_date_dimension(stream, store, f"{store.root}/progress")
+    return store.read("dim_date", WAREHOUSE_SCHEMAS["dim_date"])
+
+
+def diary_stream_snapshot_append(spark, source_dir):
+    store = new_store(spark, "diary_stream_snapshot")
+    load.write_staging(store, read_sources(spark, source_dir))
+    for name in load.DIMENSIONS:
+        load.load_dimension(store, name, REPORT_DATE)
+    streams.append_snapshot_stream(
+        _diary_stream(spark, source_dir), store, f"{store.root}/progress", REPORT_DATE
+    )
+    return store.read("snapshot").select(
+        "diary_entry_id", "user_id", "film_id", "date_id", "age_group", "age",
+        "runtime_category", "women_led", "rating",
+    )
+
+
+# Source extracts ----------------------------------------------------------------------
+def source_ingest_validated(spark, source_dir):
+    """Validated and quarantine tables for the twelve sources; counts per table."""
+    return ingest_sources(spark, source_dir, new_work_dir(spark, "ingest"))
+
+
+# Key ranges per extract: one task (one database connection) each.
+EXTRACT_PARTITIONS = 8
+
+
+def jdbc_source_extract(spark, source_dir):
+    """Copy every source table by key ranges into columnar files; return the diary copy.
+
+    The delivery folder stands in for the operational database: each table is read as the
+    union of its key-range reads, exactly as ``read_jdbc_ranges`` splits a database table.
+    """
+    out = new_work_dir(spark, "extract")
+    for table, key in PRIMARY_KEYS.items():
+        split = read_ranges(read_table(spark, source_dir, table), key[0], EXTRACT_PARTITIONS)
+        split.write.mode("errorifexists").parquet(f"{out}/{table}")
+    return spark.read.schema(SOURCE_SCHEMAS["diary_entries"]).parquet(f"{out}/diary_entries")

@@ -504,35 +504,29 @@ UNION ALL SELECT 'stage_cast', count(*) FROM stage_cast
 UNION ALL SELECT 'stage_watched', count(*) FROM stage_watched
 UNION ALL SELECT 'stage_date', count(*) FROM stage_date"""
 
-# Stored-table maintenance on prepared stand-in tables ---------------------------------
-DIMENSION_INSERT_IF_ABSENT = STAR + """SELECT user_id, email, dob, gender,
-  CASE WHEN user_id % 2 = 0 THEN 'stored' ELSE country END AS country, state, joined_date,
-  is_subscribed, plan_name, age_group
-FROM dim_member"""
-
-FACT_COPY_INSERT_IF_ABSENT = STAR + """SELECT diary_entry_id, user_id, film_id, cast_id, date_id,
-  CASE WHEN diary_entry_id % 3 = 0 THEN NULL ELSE rating END AS rating
-FROM fact_diary"""
-
-DERIVED_COLUMNS_REFRESH = STAR + f"""SELECT user_id, email, dob, gender, country, state,
-  joined_date, is_subscribed, plan_name, {_age_group('dob', 2025)} AS age_group
-FROM dim_member"""
-
-DATE_DIMENSION_EXTEND = _with(STAGE_DATE_CTE) + """SELECT CAST(CASE WHEN month(date) % 2 = 1
-    THEN row_number() OVER (PARTITION BY month(date) % 2 = 1 ORDER BY date)
-    ELSE (SELECT count(*) FROM stage_date WHERE month(date) % 2 = 1)
-         + row_number() OVER (PARTITION BY month(date) % 2 = 1 ORDER BY date) END AS BIGINT)
-    AS date_id,
-  day, month, year, week, quarter, date
-FROM stage_date"""
-
-SNAPSHOT_APPEND = STAR + f"""SELECT diary_entry_id, user_id,
-  CASE WHEN diary_entry_id % 2 = 0 THEN age_group ELSE {_age_group('dob', 2025)} END AS age_group,
-  CASE WHEN diary_entry_id % 2 = 0 THEN age ELSE {_completed_years('dob', '2025-06-15')} END AS age,
-  film_id, date_id, rating
-FROM snapshot"""
 
-APPLY_COLUMN_DEFAULTS = """SELECT diary_entry_id,
-  CASE WHEN diary_entry_id % 2 = 0 THEN false ELSE rewatch END AS rewatch,
-  CASE WHEN diary_entry_id % 2 = 0 THEN false ELSE liked END AS liked
-FROM diary_entries"""
+# Ingest and extracts ------------------------------------------------------------------
+def _ingest_sql(table: str, key: list[str], key_may_be_null: bool) -> str:
+    any_null = " OR ".join(f"{k} IS NULL" for k in key)
+    cols = ", ".join(key)
+    null_bad = "0" if key_may_be_null else f"count(*) FILTER (WHERE {any_null})"
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read, "
+        f"(SELECT count(*) FROM {table}) - count(*) AS copies_dropped, "
+        f"CAST({null_bad} + coalesce(sum(CASE WHEN NOT ({any_null}) AND n > 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS rows_quarantined, "
+        f"count(*) - CAST({null_bad} + coalesce(sum(CASE WHEN NOT ({any_null}) AND n > 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS rows_kept "
+        f"FROM (SELECT *, count(*) OVER (PARTITION BY {cols}) AS n FROM (SELECT DISTINCT * FROM {table}) d) c"
+    )
+
+
+SOURCE_INGEST_VALIDATED = "\nUNION ALL\n".join(
+    _ingest_sql(t, k, t == "subscriptions") for t, k in _PK
+)
+
+JDBC_SOURCE_EXTRACT = "SELECT * FROM diary_entries"
+
+# Streams ------------------------------------------------------------------------------
+DIARY_STREAM_DEDUPE = "SELECT DISTINCT * FROM diary_entries"
+DIARY_STREAM_FACT_APPEND = FACT_DIARY
+DIARY_STREAM_SNAPSHOT_APPEND = STAR + """SELECT diary_entry_id, user_id, film_id, date_id,
+  age_group, age, runtime_category, women_led, rating FROM snapshot"""
