@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.stats import exact_median, mode_column
+from starforge.operators.stats import median_bracket_aggs, median_from_bracket, mode_column
+
+MEDIAN_ACCURACY = 100_000
 
 MODE, MEDIAN, LABEL, DEFAULT, ZERO = "mode", "median", "label", "default", "zero"
 
@@ -64,13 +66,17 @@ def fill_values(df: DataFrame, plan: list[Fill]) -> list[FillValue]:
         aggs.append(F.count_if(_missing(c, f.marker)).alias(f"g{i}"))
         if f.rule == MODE:
             aggs.append(mode_column(_statistic_input(c, f.marker)).alias(f"s{i}"))
+        elif f.rule == MEDIAN:
+            if f.marker is not None:
+                raise ValueError("a marker value is supported for modes only")
+            aggs.extend(median_bracket_aggs(f.column, MEDIAN_ACCURACY, f"m{i}_"))
     row = df.agg(*aggs).first()
     out = []
     for i, f in enumerate(plan):
         if f.rule == MODE:
             value = row[f"s{i}"]
         elif f.rule == MEDIAN:
-            value = exact_median(df.where(~_missing(F.col(f.column), f.marker)), f.column)
+            value = median_from_bracket(df, f.column, row, f"m{i}_")
         elif f.rule == ZERO:
             value = 0
         else:

@@ -45,53 +45,80 @@ def middle_value(low: object, high: object, data_type: T.DataType) -> object:
     return (float(low) + float(high)) / 2
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> object:
-    """Exact median of a column (mean of the two middle values), without one big task.
-
-    1. ``percentile_approx`` brackets the middle ranks: with relative error 1/accuracy the
-       values at quantiles 0.5 -/+ 3/accuracy lie below and above both middle ranks.
-    2. One pass counts the values below the bracket and inside it, which proves that the
-       bracket holds both middle ranks (otherwise the whole range is used).
-    3. Only the histogram of the bracket, about 6/accuracy of the distinct values, is put
-       in value order to read off the two middle values.
-    Returns a Python value in the column's type, or None when the column has no values.
-    """
-    c = F.col(column)
-    data_type = df.schema[column].dataType
-    vals = df.select(c.alias("v")).where(F.col("v").isNotNull())
+def median_bracket_aggs(column: str, accuracy: int, prefix: str) -> list[Column]:
+    """Aggregates for the first pass of ``exact_median``; they can share a larger ``agg``."""
+    v = F.col(column)
     q_lo = max(0.0, 0.5 - 3.0 / accuracy)
     q_hi = min(1.0, 0.5 + 3.0 / accuracy)
-    head = vals.agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", [q_lo, q_hi], accuracy).alias("b"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-    ).first()
-    n = head["n"]
+    return [
+        F.count(v).alias(f"{prefix}n"),
+        F.percentile_approx(v, [q_lo, q_hi], accuracy).alias(f"{prefix}b"),
+        F.min(v).alias(f"{prefix}lo"),
+        F.max(v).alias(f"{prefix}hi"),
+    ]
+
+
+def median_from_bracket(df: DataFrame, column: str, head, prefix: str) -> object:
+    """Second pass of ``exact_median`` given the first pass's row ``head``."""
+    n = head[f"{prefix}n"]
     if not n:
         return None
+    data_type = df.schema[column].dataType
     k1, k2 = (n - 1) // 2, n // 2
-    lo, hi = head["b"]
-    counts = vals.agg(
-        F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-        F.count_if(F.col("v").between(F.lit(lo), F.lit(hi))).alias("inside"),
-    ).first()
-    below, inside = counts["below"], counts["inside"]
-    if not (below <= k1 and k2 < below + inside):
-        lo, hi, below = head["lo"], head["hi"], 0
-    hist = vals.where(F.col("v").between(F.lit(lo), F.lit(hi))).groupBy("v").count()
+    lo, hi = head[f"{prefix}b"]
+    picked = _pick_ranks(df, column, lo, hi, k1, k2)
+    if picked is None:
+        picked = _pick_ranks(df, column, head[f"{prefix}lo"], head[f"{prefix}hi"], k1, k2)
+    return middle_value(picked[0], picked[1], data_type)
+
+
+def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
+    """Values at 0-based ranks k1 and k2 if both lie in [lo, hi], else None.
+
+    Values below ``lo`` are folded into one NULL histogram row that sorts first, so its
+    count offsets the cumulative counts of the bracket without a separate pass.
+    """
+    v = F.col(column)
+    hist = (
+        df.where(v.isNotNull() & (v <= F.lit(hi)))
+        .select(F.when(v >= F.lit(lo), v).alias("v"))
+        .groupBy("v")
+        .count()
+    )
     cum = F.sum("count").over(
-        Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.orderBy(F.col("v").asc_nulls_first()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
     )
-    picked = (
+    row = (
         hist.withColumn("cum", cum)
         .agg(
-            F.min(F.when(F.col("cum") > F.lit(k1 - below), F.col("v"))).alias("a"),
-            F.min(F.when(F.col("cum") > F.lit(k2 - below), F.col("v"))).alias("b"),
+            F.max(F.when(F.col("v").isNull(), F.col("cum"))).alias("below"),
+            F.max("cum").alias("top"),
+            F.min(F.when(F.col("cum") > F.lit(k1), F.col("v"))).alias("a"),
+            F.min(F.when(F.col("cum") > F.lit(k2), F.col("v"))).alias("b"),
         )
         .first()
     )
-    return middle_value(picked["a"], picked["b"], data_type)
+    below = row["below"] or 0
+    if below > k1 or (row["top"] or 0) <= k2:
+        return None
+    return row["a"], row["b"]
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> object:
+    """Exact median of a column (mean of the two middle values), without one big task.
+
+    1. ``percentile_approx`` brackets the middle ranks: with relative error 1/accuracy the
+       values at quantiles 0.5 -/+ 3/accuracy lie below and above both middle ranks.
+    2. One pass builds the histogram of the bracket, about 6/accuracy of the distinct
+       values, plus one row counting everything below it; only that histogram is put in
+       value order. The pass also proves that the bracket holds both middle ranks; if it
+       did not, the whole range is used instead.
+    Returns a Python value in the column's type, or None when the column has no values.
+    """
+    head = df.agg(*median_bracket_aggs(column, accuracy, "m_")).first()
+    return median_from_bracket(df, column, head, "m_")
 
 
 def grouped_mode(

@@ -149,11 +149,11 @@ def clean_cast(
     stage: DataFrame, stats_from: DataFrame | None = None
 ) -> tuple[DataFrame, list[FillValue]]:
     """Label names, impute genders per slot, harmonise genders by name, flag women-led."""
-    labelled = label_cast_names(stage)
-    stats_base = label_cast_names(stats_from) if stats_from is not None else None
-    name_values = fill_values(stats_base if stats_base is not None else stage, CAST_NAME_FILLS)
-    imputed, gender_values = impute_cast_genders(labelled, stats_base)
-    return with_women_led(harmonise_cast_genders(imputed)), name_values + gender_values
+    values = fill_values(
+        stats_from if stats_from is not None else stage, CAST_NAME_FILLS + CAST_GENDER_FILLS
+    )
+    imputed = apply_fills(stage, values)
+    return with_women_led(harmonise_cast_genders(imputed)), values
 
 
 def name_gender_conflicts(stage: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def build_snapshot(
     """Inner star join of the fact with the dimensions, in the snapshot's column order.
 
     Join order follows the shuffle keys: diary entry (the viewing dimension is as large as
-    the fact), member, then film. The fact's cast id is its film id, so the cast dimension
-    joins on the film key and reuses the film join's partitioning instead of shuffling the
-    fact again. The date dimension (one row per day) is broadcast. Adaptive execution turns
+    the fact), member, then film. A fact row's cast id is its film id (the cast dimension
+    is keyed by film), so the cast dimension joins on the film key and reuses the film
+    join's partitioning instead of shuffling the fact a fourth time. The date dimension (one row per day) is broadcast. Adaptive execution turns
     any other small dimension into a broadcast and splits the blockbuster's partition.
     """
     film = dim_film.withColumnRenamed("name", "film_name").withColumnRenamed(
@@ -36,8 +36,7 @@ def build_snapshot(
         fact.join(dim_watched, "diary_entry_id", "inner")
         .join(dim_member, "user_id", "inner")
         .join(film, F.col("film_id") == F.col("_film_id"), "inner")
-        .join(cast, (F.col("film_id") == F.col("_cast_id")), "inner")
-        .where(F.col("cast_id") == F.col("_cast_id"))
+        .join(cast, F.col("film_id") == F.col("_cast_id"), "inner")
         .join(F.broadcast(dim_date), "date_id", "inner")
     )
     age = completed_years(F.col("dob"), as_of_column(as_of)).alias("age")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starforge.operators.impute import FillValue
@@ -60,8 +61,22 @@ def clean_dimensions(
     return tables, fills
 
 
-def build_star(src: dict[str, DataFrame], as_of: dt.date | str | None = REPORT_DATE) -> Star:
+def build_star(
+    src: dict[str, DataFrame],
+    as_of: dt.date | str | None = REPORT_DATE,
+    persist_staging: bool = True,
+) -> Star:
+    """All tables as lazy DataFrames.
+
+    The cleaning statistics read each staging dimension once more than the final plan
+    does; ``persist_staging`` keeps the dimension-sized staging frames (members, films,
+    cast) so those passes do not redo the staging joins. Lost cached blocks are simply
+    recomputed from their lineage.
+    """
     stage = staging_tables(src)
+    if persist_staging:
+        for name in ("stage_member", "stage_film", "stage_cast"):
+            stage[name] = stage[name].persist(StorageLevel.MEMORY_AND_DISK)
     tables, fills = clean_dimensions(stage, as_of)
     fact = facts.build_fact(
         src["diary_entries"], stage["stage_member"].select("user_id"), stage["stage_date"]
