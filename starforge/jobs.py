@@ -31,7 +31,7 @@ from starforge.plans.identity import member_identity_clusters as identity_cluste
 from starforge.plans.snapshot import not_null_violations as required_violations
 from starforge.plans.snapshot import snapshot_reconciliation as snapshot_gaps
 from starforge.plans.warehouse import REPORT_DATE, build_star, clean_dimensions, staging_tables
-from starforge.session import new_work_dir
+from starforge.session import checkpoint_root, new_work_dir
 from starforge.sources.catalog import read_sources, read_table
 from starforge.sources.csv import read_csv_text
 from starforge.sources.ingest import ingest_sources
@@ -139,7 +139,8 @@ def cleaning_statistics(spark, source_dir):
     rows = []
     for table, values in fills.items():
         for v in values:
-            rows.append((table, v.column, v.rule, value_text(v.value), int(v.gaps)))
+            filled = int(v.gaps) if v.value is not None else 0
+            rows.append((table, v.column, v.rule, value_text(v.value), filled))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, rule string, fill_value string, gaps_filled bigint"
     )
@@ -398,9 +399,14 @@ def assign_identity_keys(spark, source_dir):
 
 
 def member_identity_clusters(spark, source_dir):
+    checkpoint_root(spark)
     return identity_clusters(read_table(spark, source_dir, "members"))
 
 
+def logging_delay_by_year(spark, source_dir):
+    return reports.logging_delay_by_year(read_table(spark, source_dir, "diary_entries"))
+
+
 # Streams ------------------------------------------------------------------------------
 def _diary_stream(spark, source_dir):
     return streams.read_stream(spark, source_dir, "diary_entries", "diary_entries.parquet")

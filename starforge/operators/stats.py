@@ -75,8 +75,9 @@ def median_from_bracket(df: DataFrame, column: str, head, prefix: str) -> object
 def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
     """Values at 0-based ranks k1 and k2 if both lie in [lo, hi], else None.
 
-    Values below ``lo`` are folded into one NULL histogram row that sorts first, so its
-    count offsets the cumulative counts of the bracket without a separate pass.
+    Values below ``lo`` fold into one NULL histogram row whose count offsets the ranks, so
+    one aggregation yields everything. The histogram holds only the distinct values of
+    the bracket (bounded by the quantile accuracy), which is small enough to read back.
     """
     v = F.col(column)
     hist = (
@@ -84,26 +85,20 @@ def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
         .select(F.when(v >= F.lit(lo), v).alias("v"))
         .groupBy("v")
         .count()
+        .collect()
     )
-    cum = F.sum("count").over(
-        Window.orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-    )
-    row = (
-        hist.withColumn("cum", cum)
-        .agg(
-            F.max(F.when(F.col("v").isNull(), F.col("cum"))).alias("below"),
-            F.max("cum").alias("top"),
-            F.min(F.when(F.col("cum") > F.lit(k1), F.col("v"))).alias("a"),
-            F.min(F.when(F.col("cum") > F.lit(k2), F.col("v"))).alias("b"),
-        )
-        .first()
-    )
-    below = row["below"] or 0
-    if below > k1 or (row["top"] or 0) <= k2:
+    below = sum(r["count"] for r in hist if r["v"] is None)
+    if below > k1:
         return None
-    return row["a"], row["b"]
+    cum, a, b = below, None, None
+    for r in sorted((r for r in hist if r["v"] is not None), key=lambda r: r["v"]):
+        cum += r["count"]
+        if a is None and cum > k1:
+            a = r["v"]
+        if cum > k2:
+            b = r["v"]
+            break
+    return (a, b) if b is not None else None
 
 
 def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> object:
@@ -111,10 +106,10 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> object:
 
     1. ``percentile_approx`` brackets the middle ranks: with relative error 1/accuracy the
        values at quantiles 0.5 -/+ 3/accuracy lie below and above both middle ranks.
-    2. One pass builds the histogram of the bracket, about 6/accuracy of the distinct
-       values, plus one row counting everything below it; only that histogram is put in
-       value order. The pass also proves that the bracket holds both middle ranks; if it
-       did not, the whole range is used instead.
+    2. One aggregation builds the histogram of the bracket, about 6/accuracy of the
+       distinct values, plus one row counting everything below it; only that histogram
+       is read back and put in value order. It also proves that the bracket holds both
+       middle ranks; if it did not, the whole range is used instead.
     Returns a Python value in the column's type, or None when the column has no values.
     """
     head = df.agg(*median_bracket_aggs(column, accuracy, "m_")).first()

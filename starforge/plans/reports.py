@@ -154,3 +154,35 @@ def film_median_rating(diary_entries: DataFrame) -> DataFrame:
     return grouped_median(entries, ["film_id"], "rating").select(
         "film_id", F.col("median").alias("median_rating"), F.col("count").alias("ratings")
     )
+
+
+# Days after viewing from which a diary entry counts as logged late.
+LATE_LOGGING_DAYS = 30
+
+
+def logging_delay_by_year(diary_entries: DataFrame) -> DataFrame:
+    """How promptly viewings are logged, per viewing year, over distinct raw entries.
+
+    Entries need both dates. ``late_entries`` are logged 30 or more days after viewing,
+    ``early_entries`` before it (a data-quality signal); the median delay is exact.
+    """
+    entries = diary_entries.dropDuplicates(["diary_entry_id"]).where(
+        F.col("watched_date").isNotNull() & F.col("logged_date").isNotNull()
+    ).select(
+        F.year("watched_date").alias("year"),
+        F.datediff("logged_date", "watched_date").alias("delay"),
+    )
+    counts = entries.groupBy("year").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("delay") >= LATE_LOGGING_DAYS).alias("late_entries"),
+        F.count_if(F.col("delay") < 0).alias("early_entries"),
+        F.max("delay").alias("max_delay_days"),
+    )
+    medians = grouped_median(entries, ["year"], "delay").select(
+        "year", F.col("median").alias("median_delay_days")
+    )
+    return counts.join(medians, "year").select(
+        "year", "entries", "late_entries",
+        (F.col("late_entries") / F.col("entries")).alias("late_share"),
+        "early_entries", "median_delay_days", "max_delay_days",
+    )

@@ -24,19 +24,21 @@ def build_snapshot(
 
     Join order follows the shuffle keys: diary entry (the viewing dimension is as large as
     the fact), member, then film. A fact row's cast id is its film id (the cast dimension
-    is keyed by film), so the cast dimension joins on the film key and reuses the film
-    join's partitioning instead of shuffling the fact a fourth time. The date dimension (one row per day) is broadcast. Adaptive execution turns
-    any other small dimension into a broadcast and splits the blockbuster's partition.
+    is keyed by film), so the film and cast dimensions are joined to each other first and
+    meet the fact in one join: the fact is shuffled once for both, and that join stays free
+    to be split where the blockbuster makes a partition skewed. The date dimension (one
+    row per day) is broadcast; adaptive execution broadcasts any other small dimension.
     """
-    film = dim_film.withColumnRenamed("name", "film_name").withColumnRenamed(
-        "film_id", "_film_id"
+    film_cast = (
+        dim_film.withColumnRenamed("name", "film_name")
+        .join(dim_cast, F.col("film_id") == F.col("cast_id"), "inner")
+        .drop("cast_id")
+        .withColumnRenamed("film_id", "_film_id")
     )
-    cast = dim_cast.withColumnRenamed("cast_id", "_cast_id")
     joined = (
         fact.join(dim_watched, "diary_entry_id", "inner")
         .join(dim_member, "user_id", "inner")
-        .join(film, F.col("film_id") == F.col("_film_id"), "inner")
-        .join(cast, F.col("film_id") == F.col("_cast_id"), "inner")
+        .join(film_cast, F.col("film_id") == F.col("_film_id"), "inner")
         .join(F.broadcast(dim_date), "date_id", "inner")
     )
     age = completed_years(F.col("dob"), as_of_column(as_of)).alias("age")

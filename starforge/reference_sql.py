@@ -530,3 +530,58 @@ DIARY_STREAM_DEDUPE = "SELECT DISTINCT * FROM diary_entries"
 DIARY_STREAM_FACT_APPEND = FACT_DIARY
 DIARY_STREAM_SNAPSHOT_APPEND = STAR + """SELECT diary_entry_id, user_id, film_id, date_id,
   age_group, age, runtime_category, women_led, rating FROM snapshot"""
+
+LOGGING_DELAY_BY_YEAR = """SELECT CAST(year(watched_date) AS INT) AS year, count(*) AS entries,
+  count_if(logged_date - watched_date >= 30) AS late_entries,
+  count_if(logged_date - watched_date >= 30) / count(*) AS late_share,
+  count_if(logged_date - watched_date < 0) AS early_entries,
+  median(CAST(logged_date - watched_date AS DOUBLE)) AS median_delay_days,
+  CAST(max(logged_date - watched_date) AS INT) AS max_delay_days
+FROM (SELECT DISTINCT * FROM diary_entries) e
+WHERE watched_date IS NOT NULL AND logged_date IS NOT NULL GROUP BY 1"""
+
+
+def _audit(table: str, column: str, rule: str, value: str, source: str, missing: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+        f"{value} AS fill_value, CASE WHEN {value} IS NULL THEN 0 ELSE "
+        f"(SELECT count(*) FROM {source} WHERE {missing}) END AS gaps_filled"
+    )
+
+
+def _mode_text(source: str, column: str, extra: str = "") -> str:
+    return f"CAST({_mode(source, column, extra)} AS VARCHAR)"
+
+
+_AUDIT_ROWS = [
+    ("dim_member", c, "mode", _mode_text("stage_member", c), "stage_member", f"{c} IS NULL")
+    for c in ["gender", "country", "state", "is_subscribed", "plan_name"]
+] + [
+    ("dim_member", "email", "label", "'Unknown'", "stage_member", "email IS NULL"),
+    ("dim_member", "dob", "default", "'1979-09-26'", "stage_member", "dob IS NULL"),
+    ("dim_member", "joined_date", "default", "'2014-06-04'", "stage_member", "joined_date IS NULL"),
+    ("dim_film", "original_language", "mode", _mode_text("stage_film", "original_language"),
+     "stage_film", "original_language IS NULL"),
+    ("dim_film", "release_year", "mode", _mode_text("stage_film", "release_year"),
+     "stage_film", "release_year IS NULL"),
+    ("dim_film", "runtime", "median", "(SELECT CAST(runtime AS VARCHAR) FROM film_medians)",
+     "stage_film", "runtime IS NULL"),
+    ("dim_film", "popularity", "median",
+     "(SELECT CAST(popularity AS VARCHAR) FROM film_medians)", "stage_film", "popularity IS NULL"),
+] + [
+    ("dim_film", c, "label", "'Unknown'", "stage_film", f"{c} IS NULL")
+    for c in ["name", "director", "studio_name", "genre_name"]
+] + [
+    ("dim_film", "top250pos", "zero", "'0'", "stage_film", "top250pos IS NULL"),
+    ("dim_cast", "actor1_name", "label", "'Unknown'", "stage_cast", "actor1_name IS NULL"),
+    ("dim_cast", "actor2_name", "label", "'Unknown'", "stage_cast", "actor2_name IS NULL"),
+] + [
+    ("dim_cast", c, "mode", _mode_text("stage_cast", c, f"AND {c} <> 'Unknown'"), "stage_cast",
+     f"({c} IS NULL OR {c} = 'Unknown')")
+    for c in ["actor1_gender", "actor2_gender"]
+] + [
+    ("dim_watched", c, "mode", _mode_text("stage_watched", c), "stage_watched", f"{c} IS NULL")
+    for c in ["rewatch", "liked"]
+]
+
+CLEANING_STATISTICS = STAR + "\nUNION ALL\n".join(_audit(*r) for r in _AUDIT_ROWS)
