@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,7 +21,9 @@ def key_text(columns: list[Column]) -> Column:
     return F.concat_ws("|", *[c.cast("string") for c in columns])
 
 
-@lru_cache(maxsize=1)
+_FOLD_TABLE: dict[int, str] = {}
+
+
 def simple_fold_table() -> dict[int, str]:
     """Translation table of Unicode simple case folding, derived from Python's data.
 
@@ -30,7 +31,9 @@ def simple_fold_table() -> dict[int, str]:
     else its lower-case form when that is a single character, else itself (for example
     'ß' stays, 'ẞ' becomes 'ß', final 'ς' becomes 'σ', 'İ' stays).
     """
-    table: dict[int, str] = {}
+    if _FOLD_TABLE:
+        return _FOLD_TABLE
+    table = _FOLD_TABLE
     for cp in range(sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
