@@ -42,12 +42,12 @@ def extend_dates(store: TableStore, name: str, dates: DataFrame, tag: str | None
     Stored ids never change, so facts keyed to them stay valid. ``dates`` is a one-column
     frame named ``date``; NULLs and repeats are ignored.
     """
-    stored = store.read(name, DATE_SCHEMA)
-    top = stored.agg(F.max("date_id")).first()[0] or 0
-    fresh = (
-        dates.select("date").where(F.col("date").isNotNull()).distinct()
-        .join(stored.select("date"), "date", "left_anti")
-    )
+    fresh = dates.select("date").where(F.col("date").isNotNull()).distinct()
+    top = 0
+    if store.exists(name):
+        stored = store.read(name, DATE_SCHEMA)
+        top = stored.agg(F.max("date_id")).first()[0] or 0
+        fresh = fresh.join(stored.select("date"), "date", "left_anti")
     store.append(name, staging.date_rows(fresh, start=top + 1), tag)
     return store.count_last(name)
 
