@@ -22,8 +22,9 @@ def build_snapshot(
 ) -> DataFrame:
     """Inner star join of the fact with the dimensions, in the snapshot's column order.
 
-    Join order follows the shuffle keys: diary entry (the viewing dimension is as large as
-    the fact), member, then film. A fact row's cast id is its film id (the cast dimension
+    Join order follows the shuffle keys. The member join comes first: the fact is usually
+    already partitioned by member (its qualifying lookup), so that join moves only the
+    dimension. Then the viewing dimension (as large as the fact), then film. A fact row's cast id is its film id (the cast dimension
     is keyed by film), so the film and cast dimensions are joined to each other first and
     meet the fact in one join: the fact is shuffled once for both, and that join stays free
     to be split where the blockbuster makes a partition skewed. The date dimension (one
@@ -36,8 +37,8 @@ def build_snapshot(
         .withColumnRenamed("film_id", "_film_id")
     )
     joined = (
-        fact.join(dim_watched, "diary_entry_id", "inner")
-        .join(dim_member, "user_id", "inner")
+        fact.join(dim_member, "user_id", "inner")
+        .join(dim_watched, "diary_entry_id", "inner")
         .join(film_cast, F.col("film_id") == F.col("_film_id"), "inner")
         .join(F.broadcast(dim_date), "date_id", "inner")
     )
