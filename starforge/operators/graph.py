@@ -4,7 +4,8 @@ Labels start as the node ids. Each round every node takes the smallest label amo
 and its neighbours (an aggregation), then jumps to the label of its label (a join), which
 halves path lengths and bounds the rounds by about the logarithm of the longest chain.
 Groups of linked rows are turned into star edges (each member to the group's smallest id),
-never into all pairs. Lineage is cut each round with ``checkpoint()`` into the session's
+never into all pairs. Hub nodes and the label of a giant component are hot keys; their
+joins go through ``split_join`` so no single task receives them. Lineage is cut each round with ``checkpoint()`` into the session's
 checkpoint folder, so a lost executor recomputes one round, not the whole history.
 """
 
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.skew import hot_keys, split_join
+
 MAX_ROUNDS = 64
 
 
@@ -20,7 +23,7 @@ def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     """Link every node of a group to the group's smallest node (NULL groups link nothing)."""
     g = df.where(F.col(group).isNotNull()).select(node, group)
     hub = g.groupBy(group).agg(F.min(node).alias("_hub"))
-    return g.join(hub, group).select(F.col(node).alias("src"), F.col("_hub").alias("dst")).where(
+    return split_join(g, hub, group).select(F.col(node).alias("src"), F.col("_hub").alias("dst")).where(
         F.col("src") != F.col("dst")
     )
 
@@ -34,15 +37,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    hubs = hot_keys(both, "dst")
     for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("_n"))
+        neighbour = split_join(
+            both, labels.withColumnRenamed("node", "dst"), "dst", hot=hubs
+        ).groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_n"))
         stepped = labels.join(neighbour, "node", "left").select(
             "node", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
+        ).checkpoint()
         jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("_j"))
-        jumped = stepped.join(jump, "label", "left").select(
+        jumped = split_join(stepped, jump, "label", "left").select(
             "node", F.least("label", F.coalesce("_j", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(

@@ -12,10 +12,11 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.skew import split_join
 from starforge.operators.stats import median_bracket_aggs, median_from_bracket, mode_column
 
 MEDIAN_ACCURACY = 100_000
@@ -158,20 +159,23 @@ def harmonise_by_first(
 ) -> DataFrame:
     """Give every ``key`` the ``value`` of its first row in ``order`` (NULL values count).
 
-    Rows whose key is NULL or listed in ``exempt`` keep their value; they bypass the
-    shuffle, which matters because a marker such as 'Unknown' is the one hot key.
+    Rows whose key is NULL or listed in ``exempt`` keep their value and bypass the
+    shuffle, which matters because a marker such as 'Unknown' is the one hot key. The
+    first value per key is an aggregation (map-side combined), joined back with hot keys
+    handled by broadcast, so a key shared by a large share of rows stays balanced.
     """
     k = F.col(key)
     skip = k.isNull()
     for e in exempt or []:
         skip = skip | (k == F.lit(e))
-    first = F.min_by(F.col(value), F.struct(*[F.col(o) for o in order])).over(
-        Window.partitionBy(key)
-    )
     kept = df.where(skip)
-    moved = df.where(~skip).withColumn("_h", first)
+    moved = df.where(~skip)
+    first = moved.groupBy(key).agg(
+        F.min_by(F.col(value), F.struct(*[F.col(o) for o in order])).alias("_h")
+    )
+    moved = split_join(moved, first, key, "inner")
     if changed is not None:
         kept = kept.withColumn(changed, F.lit(False))
         moved = moved.withColumn(changed, ~F.col("_h").eqNullSafe(F.col(value)))
     moved = moved.withColumn(value, F.col("_h")).drop("_h")
-    return moved.unionByName(kept)
+    return moved.select(*kept.columns).unionByName(kept)

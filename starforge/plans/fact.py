@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.skew import split_join
+
 FACT_COLUMNS = ["diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "rating"]
 
 
@@ -18,20 +20,26 @@ def distinct_entries(diary_entries: DataFrame) -> DataFrame:
 
 
 def classify_entries(
-    entries: DataFrame, member_keys: DataFrame, dates: DataFrame
+    entries: DataFrame,
+    member_keys: DataFrame,
+    dates: DataFrame,
+    hot_members: list | None = None,
 ) -> DataFrame:
     """Entries with their ``date_id`` and the first reason they miss the fact (or NULL).
 
     Reasons in order: null_member, unknown_member, null_date, unknown_date, null_film.
-    The member lookup is a shuffle join on ``user_id`` (adaptive execution splits the
-    partition of a member with a large share of all entries); the date dimension has one
-    row per calendar day, a proven small size, and is broadcast.
+    The member lookup is a shuffle join on ``user_id`` in which members holding a large
+    share of all entries are joined by broadcast (``split_join``); the date dimension has
+    one row per calendar day, a proven small size, and is broadcast.
     """
     members = member_keys.select("user_id").distinct().withColumn("_known", F.lit(True))
     day = dates.select(F.col("date").alias("watched_date"), "date_id")
-    joined = entries.join(members, "user_id", "left").join(
-        F.broadcast(day), "watched_date", "left"
+    lookup = (
+        entries.join(members, "user_id", "left")
+        if entries.isStreaming
+        else split_join(entries, members, "user_id", "left", hot=hot_members)
     )
+    joined = lookup.join(F.broadcast(day), "watched_date", "left")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_member"))
         .when(F.col("_known").isNull(), F.lit("unknown_member"))
@@ -67,8 +75,15 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(diary_entries: DataFrame, member_keys: DataFrame, dates: DataFrame) -> DataFrame:
-    return fact_rows(classify_entries(distinct_entries(diary_entries), member_keys, dates))
+def build_fact(
+    diary_entries: DataFrame,
+    member_keys: DataFrame,
+    dates: DataFrame,
+    hot_members: list | None = None,
+) -> DataFrame:
+    return fact_rows(
+        classify_entries(distinct_entries(diary_entries), member_keys, dates, hot_members)
+    )
 
 
 def fact_reconciliation(

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.skew import hot_keys
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import staging
@@ -90,6 +91,7 @@ def load_fact(store: TableStore, diary_entries: DataFrame) -> dict[str, int]:
         facts.distinct_entries(diary_entries),
         store.read("stage_member").select("user_id"),
         store.read("dim_date"),
+        hot_keys(diary_entries, "user_id"),
     )
     return {
         "fact_diary": store.append_new_keys(
@@ -102,10 +104,16 @@ def load_fact(store: TableStore, diary_entries: DataFrame) -> dict[str, int]:
 
 
 def stored_snapshot_rows(store: TableStore, fact: DataFrame, as_of) -> DataFrame:
+    """Snapshot rows for ``fact`` from the stored dimensions.
+
+    Hot keys are found on the stored fact (a two-column Parquet scan).
+    """
+    stored_fact = store.read("fact_diary")
     return build_snapshot(
         fact,
         store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
         store.read("dim_watched"), store.read("dim_date"), as_of,
+        hot_keys(stored_fact, "user_id"), hot_keys(stored_fact, "film_id"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.ages import as_of_column, completed_years
+from starforge.operators.skew import split_join
 from starforge.sources.schemas import FACT_REQUIRED, SNAPSHOT_COLUMNS, SNAPSHOT_REQUIRED
 
 
@@ -19,12 +20,17 @@ def build_snapshot(
     dim_watched: DataFrame,
     dim_date: DataFrame,
     as_of: dt.date | str | None,
+    hot_members: list | None = None,
+    hot_films: list | None = None,
 ) -> DataFrame:
     """Inner star join of the fact with the dimensions, in the snapshot's column order.
 
     Join order follows the shuffle keys. The member join comes first: the fact is usually
     already partitioned by member (its qualifying lookup), so that join moves only the
-    dimension. Then the viewing dimension (as large as the fact), then film. A fact row's cast id is its film id (the cast dimension
+    dimension. Then the viewing dimension (as large as the fact), then film. The member
+    and film joins use ``split_join``, so the most active member and the blockbuster film
+    are joined by broadcast instead of filling one task each; pass the hot key lists when
+    they are known (for example from the raw diary) to skip finding them on the fact. A fact row's cast id is its film id (the cast dimension
     is keyed by film), so the film and cast dimensions are joined to each other first and
     meet the fact in one join: the fact is shuffled once for both, and that join stays free
     to be split where the blockbuster makes a partition skewed. The date dimension (one
@@ -34,13 +40,11 @@ def build_snapshot(
         dim_film.withColumnRenamed("name", "film_name")
         .join(dim_cast, F.col("film_id") == F.col("cast_id"), "inner")
         .drop("cast_id")
-        .withColumnRenamed("film_id", "_film_id")
     )
-    joined = (
-        fact.join(dim_member, "user_id", "inner")
-        .join(dim_watched, "diary_entry_id", "inner")
-        .join(film_cast, F.col("film_id") == F.col("_film_id"), "inner")
-        .join(F.broadcast(dim_date), "date_id", "inner")
+    with_member = split_join(fact, dim_member, "user_id", hot=hot_members)
+    with_watched = with_member.join(dim_watched, "diary_entry_id", "inner")
+    joined = split_join(with_watched, film_cast, "film_id", hot=hot_films).join(
+        F.broadcast(dim_date), "date_id", "inner"
     )
     age = completed_years(F.col("dob"), as_of_column(as_of)).alias("age")
     cols = [age if name == "age" else F.col(name) for name, _ in SNAPSHOT_COLUMNS]

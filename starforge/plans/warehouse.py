@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starforge.operators.impute import FillValue
+from starforge.operators.skew import hot_keys
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import staging
@@ -78,12 +79,17 @@ def build_star(
         for name in ("stage_member", "stage_film", "stage_cast"):
             stage[name] = stage[name].persist(StorageLevel.MEMORY_AND_DISK)
     tables, fills = clean_dimensions(stage, as_of)
+    # Fact rows are a subset of the raw diary, so its hot keys are found on two columns
+    # of the source scan instead of on the joined fact.
+    hot_members = hot_keys(src["diary_entries"], "user_id")
+    hot_films = hot_keys(src["diary_entries"], "film_id")
     fact = facts.build_fact(
-        src["diary_entries"], stage["stage_member"].select("user_id"), stage["stage_date"]
+        src["diary_entries"], stage["stage_member"].select("user_id"), stage["stage_date"],
+        hot_members,
     )
     tables["fact_diary"] = fact
     tables["snapshot"] = build_snapshot(
         fact, tables["dim_member"], tables["dim_film"], tables["dim_cast"],
-        tables["dim_watched"], tables["dim_date"], as_of,
+        tables["dim_watched"], tables["dim_date"], as_of, hot_members, hot_films,
     )
     return Star(stage, tables, fills)

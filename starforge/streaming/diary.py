@@ -116,12 +116,14 @@ def append_snapshot_stream(
         tag = _epoch_tag(batch_id)
         if store.has_tag("snapshot", tag):
             return
+        fact = facts.fact_rows(batch).persist()
         rows = build_snapshot(
-            facts.fact_rows(batch),
+            fact,
             store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
             store.read("dim_watched"), store.read("dim_date"), as_of,
         )
         store.append("snapshot", rows, tag)
+        fact.unpersist()
 
     query = (
         classified.writeStream.foreachBatch(write)
