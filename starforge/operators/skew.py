@@ -3,11 +3,9 @@
 Adaptive execution splits a skewed sort-merge join only when both inputs come straight
 from a shuffle; a join that reuses an earlier partitioning, or runs with adaptive skew
 handling off, would put a key with a third of all rows into one task. ``split_join``
-handles those keys explicitly: keys holding at least ``min_share`` of the rows (at most
-``1/min_share`` of them, found with a map-side-combined count and a distributed top-k)
-are joined against a broadcast of just their rows of the small side, and all other keys
-by the ordinary shuffle join. The broadcast is bounded by the number of hot keys when
-the small side is unique on the key, which is the case for every dimension here.
+handles those keys explicitly by salting: keys holding at least ``min_share`` of the rows
+(at most ``1/min_share`` of them, found with one map-side-combined count) are spread over
+many salted partitions, and only their rows of the small side are repeated per salt.
 """
 
 from __future__ import annotations
@@ -21,14 +19,44 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
+def hot_keys_by_column(
+    df: DataFrame, columns: list[str], min_share: float = HOT_SHARE
+) -> dict[str, list]:
+    """For each column (all of one type), the non-NULL keys with >= ``min_share`` of rows.
+
+    One aggregation serves all columns; at most ``1/min_share`` keys per column can pass
+    the threshold, so the result read back is bounded. On a plain table scan the row
+    count comes from file metadata.
+    """
+    total = df.count()
+    if not total:
+        return {c: [] for c in columns}
+    threshold = max(1, int(math.ceil(min_share * total)))
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("k")) for c in columns])
+    )
+    rows = (
+        df.select(pairs.alias("p"))
+        .select("p.c", "p.k")
+        .where(F.col("k").isNotNull())
+        .groupBy("c", "k")
+        .count()
+        .where(F.col("count") >= threshold)
+        .collect()
+    )
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in rows:
+        out[r["c"]].append(r["k"])
+    return out
+
+
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
     """Non-NULL keys holding at least ``min_share`` of the rows of ``df``."""
-    counts = df.select(key).groupBy(key).count().persist()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    limit = int(math.ceil(1 / min_share))
-    top = counts.where(F.col(key).isNotNull()).orderBy(F.desc("count")).limit(limit).collect()
-    counts.unpersist()
-    return [r[key] for r in top if r["count"] >= min_share * total]
+    return hot_keys_by_column(df, [key], min_share)[key]
+
+
+# Upper bound on salts per hot key; the default follows the session's shuffle partitions.
+MAX_SALTS = 1024
 
 
 def split_join(
@@ -38,17 +66,33 @@ def split_join(
     how: str = "inner",
     hot: list | None = None,
     min_share: float = HOT_SHARE,
+    salts: int | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
+    """``big.join(small, key, how)`` with the rows of hot keys spread over many tasks.
 
-    ``how`` is inner, left, left_semi or left_anti (the big side is preserved or
-    filtered, never the small side). Pass ``hot`` to reuse a list found earlier.
+    Rows of ``big`` whose key is hot get a salt in [0, salts) from a hash of ``salt_by``
+    (all columns by default), so a recomputed task assigns the same salts; other rows get
+    salt 0. ``small`` repeats each hot key's rows once per salt (hot keys times salts rows
+    at most) and keeps one copy of every other row. One join on (key, salt) then handles
+    everything: no branch of the plan is computed twice. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     if hot is None:
         hot = hot_keys(big, key, min_share)
     if not hot:
         return big.join(small, key, how)
+    if salts is None:
+        parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        salts = max(2, min(parts, MAX_SALTS))
     is_hot = F.col(key).isin(hot)
-    cold = big.where(~is_hot | F.col(key).isNull()).join(small, key, how)
-    warm = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    return cold.unionByName(warm)
+    basis = [F.col(c) for c in (salt_by or big.columns)]
+    salted_big = big.withColumn(
+        "_salt",
+        F.when(is_hot, F.pmod(F.xxhash64(*basis), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    )
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_small = small.withColumn("_salt", F.explode(spread))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.skew import hot_keys
+from starforge.operators.skew import hot_keys, hot_keys_by_column
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import staging
@@ -108,12 +108,12 @@ def stored_snapshot_rows(store: TableStore, fact: DataFrame, as_of) -> DataFrame
 
     Hot keys are found on the stored fact (a two-column Parquet scan).
     """
-    stored_fact = store.read("fact_diary")
+    hot = hot_keys_by_column(store.read("fact_diary"), ["user_id", "film_id"])
     return build_snapshot(
         fact,
         store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
         store.read("dim_watched"), store.read("dim_date"), as_of,
-        hot_keys(stored_fact, "user_id"), hot_keys(stored_fact, "film_id"),
+        hot["user_id"], hot["film_id"],
     )
 
 

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starforge.operators.impute import FillValue
-from starforge.operators.skew import hot_keys
+from starforge.operators.skew import hot_keys_by_column
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import staging
@@ -81,8 +81,8 @@ def build_star(
     tables, fills = clean_dimensions(stage, as_of)
     # Fact rows are a subset of the raw diary, so its hot keys are found on two columns
     # of the source scan instead of on the joined fact.
-    hot_members = hot_keys(src["diary_entries"], "user_id")
-    hot_films = hot_keys(src["diary_entries"], "film_id")
+    hot = hot_keys_by_column(src["diary_entries"], ["user_id", "film_id"])
+    hot_members, hot_films = hot["user_id"], hot["film_id"]
     fact = facts.build_fact(
         src["diary_entries"], stage["stage_member"].select("user_id"), stage["stage_date"],
         hot_members,
