@@ -149,7 +149,7 @@ def cleaning_statistics(spark, source_dir):
 # Dimensions, fact, snapshot (stored) --------------------------------------------------
 def _stored_dimension(spark, source_dir, name: str) -> DataFrame:
     store = new_store(spark, name)
-    stage_name, _ = load._cleaners(REPORT_DATE)[name]
+    stage_name, _ = load.cleaners(REPORT_DATE)[name]
     src = read_sources(spark, source_dir)
     stage = staging_tables(src)
     if stage_name == "stage_date":

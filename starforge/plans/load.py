@@ -68,7 +68,7 @@ def write_staging(store: TableStore, src: dict[str, DataFrame]) -> dict[str, int
 Cleaner = Callable[[DataFrame], DataFrame]
 
 
-def _cleaners(as_of: dt.date | str | None) -> dict[str, tuple[str, Cleaner]]:
+def cleaners(as_of: dt.date | str | None) -> dict[str, tuple[str, Cleaner]]:
     return {
         "dim_member": ("stage_member", lambda s: dims.clean_member(s, as_of)[0]),
         "dim_film": ("stage_film", lambda s: dims.clean_film(s)[0]),
@@ -80,7 +80,7 @@ def _cleaners(as_of: dt.date | str | None) -> dict[str, tuple[str, Cleaner]]:
 
 def load_dimension(store: TableStore, name: str, as_of: dt.date | str | None) -> int:
     """Clean all stored staging rows and append the rows whose key is not stored."""
-    stage_name, clean = _cleaners(as_of)[name]
+    stage_name, clean = cleaners(as_of)[name]
     cleaned = clean(store.read(stage_name))
     return store.append_new_keys(name, cleaned, [WAREHOUSE_KEYS[name]])
 
