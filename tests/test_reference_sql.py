@@ -10,9 +10,6 @@ NAMES = sorted(
     n.lower() for n in dir(ref)
     if n.isupper() and not n.endswith("_CTE") and hasattr(jobs, n.lower())
 )
-# Jobs whose plans are cheap enough to also run over the smallest regular delivery.
-QUICK = [n for n in NAMES if not n.startswith(("warehouse", "snapshot", "diary_stream"))]
-
 
 @pytest.fixture(scope="module")
 def odd(data_dir):
