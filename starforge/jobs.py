@@ -406,6 +406,14 @@ def logging_delay_by_year(spark, source_dir):
     return reports.logging_delay_by_year(read_table(spark, source_dir, "diary_entries"))
 
 
+def film_rating_vs_popularity(spark, source_dir):
+    return reports.film_rating_vs_popularity(
+        read_table(spark, source_dir, "films"),
+        read_table(spark, source_dir, "diary_entries"),
+        read_table(spark, source_dir, "watch_log"),
+    )
+
+
 # Streams ------------------------------------------------------------------------------
 def _diary_stream(spark, source_dir):
     return streams.read_stream(spark, source_dir, "diary_entries", "diary_entries.parquet")

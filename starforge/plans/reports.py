@@ -186,3 +186,46 @@ def logging_delay_by_year(diary_entries: DataFrame) -> DataFrame:
         (F.col("late_entries") / F.col("entries")).alias("late_share"),
         "early_entries", "median_delay_days", "max_delay_days",
     )
+
+
+def film_rating_vs_popularity(
+    films: DataFrame, diary_entries: DataFrame, watch_log: DataFrame
+) -> DataFrame:
+    """Per film, how members rate and log it against the catalogue's own figures.
+
+    The catalogue's stored ``rating`` and the diary's mean rating share the 0.5-5 scale, so
+    ``rating_gap`` (diary minus stored) flags films whose audience disagrees with the
+    listing. ``entries`` counts distinct diary entries and ``watch_marks`` the quick
+    "watched" marks, next to the stored ``popularity`` and top-250 position. Every film is
+    listed, with zero counts when nobody logged it. Both counts are grouped by film id and
+    combined map-side, so the most logged film stays a partial aggregate per task; the
+    two aggregates and the film table meet in one join on the same key.
+    """
+    # Copies of an entry are exact, so dropping NULL films first gives the same rows and
+    # lets the filter reach the scan ahead of the entry-id shuffle.
+    diary = diary_entries.where(F.col("film_id").isNotNull()).dropDuplicates(["diary_entry_id"])
+    logged = diary.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("rating").alias("rated"),
+        F.avg(F.col("rating").cast("double")).alias("diary_avg_rating"),
+    )
+    marked = watch_log.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("watch_marks")
+    )
+    stored_rating = F.col("rating").cast("double")
+    return (
+        films.join(logged, "film_id", "left")
+        .join(marked, "film_id", "left")
+        .select(
+            "film_id",
+            F.col("name").alias("film_name"),
+            stored_rating.alias("stored_rating"),
+            F.col("popularity").cast("double").alias("popularity"),
+            "top250pos",
+            F.coalesce("entries", F.lit(0)).alias("entries"),
+            F.coalesce("rated", F.lit(0)).alias("rated"),
+            "diary_avg_rating",
+            (F.col("diary_avg_rating") - stored_rating).alias("rating_gap"),
+            F.coalesce("watch_marks", F.lit(0)).alias("watch_marks"),
+        )
+    )

@@ -540,6 +540,19 @@ LOGGING_DELAY_BY_YEAR = """SELECT CAST(year(watched_date) AS INT) AS year, count
 FROM (SELECT DISTINCT * FROM diary_entries) e
 WHERE watched_date IS NOT NULL AND logged_date IS NOT NULL GROUP BY 1"""
 
+FILM_RATING_VS_POPULARITY = """SELECT f.film_id, f.name AS film_name,
+  CAST(f.rating AS DOUBLE) AS stored_rating, CAST(f.popularity AS DOUBLE) AS popularity,
+  f.top250pos, coalesce(d.entries, 0) AS entries, coalesce(d.rated, 0) AS rated,
+  d.diary_avg_rating, d.diary_avg_rating - CAST(f.rating AS DOUBLE) AS rating_gap,
+  coalesce(w.watch_marks, 0) AS watch_marks
+FROM films f
+LEFT JOIN (SELECT film_id, count(*) AS entries, count(rating) AS rated,
+                  avg(CAST(rating AS DOUBLE)) AS diary_avg_rating
+           FROM (SELECT DISTINCT * FROM diary_entries) e
+           WHERE film_id IS NOT NULL GROUP BY film_id) d ON d.film_id = f.film_id
+LEFT JOIN (SELECT film_id, count(*) AS watch_marks FROM watch_log
+           WHERE film_id IS NOT NULL GROUP BY film_id) w ON w.film_id = f.film_id"""
+
 
 def _audit(table: str, column: str, rule: str, value: str, source: str, missing: str) -> str:
     return (
