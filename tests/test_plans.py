@@ -24,3 +24,23 @@ def test_snapshot_plan_has_no_python_and_prunes_columns(spark, data_dir):
     plan = _plan(star.tables["snapshot"])
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "overview" not in plan and "bio" not in plan
+
+
+def test_per_film_report_shuffles_each_input_once(spark, data_dir):
+    from starforge.plans.reports import film_rating_vs_popularity
+
+    src = read_sources(spark, str(data_dir / "sf0.001"), ["films", "diary_entries", "watch_log"])
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # plan as if the film table were too large to broadcast
+    try:
+        df = film_rating_vs_popularity(src["films"], src["diary_entries"], src["watch_log"])
+        plan = _plan(df)
+    finally:
+        spark.conf.set(key, before)
+    # Films by id, diary by entry id then by film id, watch log by film id; the second
+    # join reuses the film-id partitioning of the first.
+    assert plan.count("Exchange hashpartitioning") == 4, plan
+    diary_scan = [line for line in plan.splitlines() if "diary_entries" in line and "PushedFilters" in line]
+    assert diary_scan and all("IsNotNull(film_id)" in line for line in diary_scan), plan
+    assert "overview" not in plan and "review_id" not in plan
