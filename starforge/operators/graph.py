@@ -1,12 +1,16 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Labels start as the node ids. Each round every node takes the smallest label among itself
-and its neighbours (an aggregation), then jumps to the label of its label (a join), which
-halves path lengths and bounds the rounds by about the logarithm of the longest chain.
+The edges are rewired by alternating two steps until nothing changes. The large-star step
+links every larger neighbour of a node to the smallest node next to it; the small-star step
+links a node and its smaller neighbours to the smallest of them. Both keep the components
+and shorten every path, also along a chain whose ids are in the worst order, so the rounds
+grow with the logarithm of the longest chain. What remains is one star per component,
+centred on its smallest node.
+
 Groups of linked rows are turned into star edges (each member to the group's smallest id),
-never into all pairs. Hub nodes and the label of a giant component are hot keys; their
-joins go through ``split_join`` so no single task receives them. Lineage is cut each round with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor recomputes one round, not the whole history.
+never into all pairs. Hub nodes are hot keys; their joins go through ``split_join`` so no
+single task receives them. Lineage is cut each round with ``checkpoint()`` into the
+session's checkpoint folder, so a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.skew import hot_keys, split_join
+from starforge.session import checkpoint_root
 
-MAX_ROUNDS = 64
+# A node with fewer edges than this is no burden for one task, so its join isn't salted.
+HUB_EDGES = 100_000
 
 
 def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
@@ -28,33 +34,59 @@ def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _smallest_neighbour(edges: DataFrame, hubs: list) -> DataFrame:
+    """``edges`` (node, other) with ``low``, the smallest ``other`` of each node."""
+    low = edges.groupBy("node").agg(F.min("other").alias("low"))
+    return split_join(edges, low, "node", hot=hubs)
+
+
+def _round(edges: DataFrame, rows: int) -> DataFrame:
+    """One large-star and one small-star step over ``rows`` distinct edges (node > other)."""
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    hubs = hot_keys(both, "node") if rows >= HUB_EDGES else []
+    large = _smallest_neighbour(both, hubs).where(F.col("other") > F.col("node")).select(
+        F.col("other").alias("node"), F.least("node", "low").alias("other")
+    ).distinct().persist()
+    hubs = hot_keys(large, "node") if rows >= HUB_EDGES else []
+    small = _smallest_neighbour(large, hubs).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("node"), F.col("low").alias("other")),
+                F.struct(F.col("other").alias("node"), F.col("low").alias("other")),
+            )
+        ).alias("edge")
+    ).select("edge.*").where(F.col("node") != F.col("other")).distinct().checkpoint()
+    large.unpersist()
+    return small
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and two order-free sums of row hashes: equal for equal edge sets."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), "node", "other").cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *sums).first())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has an edge and isn't its component's smallest.
+
+    ``edges`` has ``src`` and ``dst`` (undirected); NULL ends and loops link nothing.
+    """
+    checkpoint_root(edges.sparkSession)
+    current = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
+    ).distinct().checkpoint()
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _round(current, now[0])
+        before, now = now, _fingerprint(current)
+    return current.select("node", F.col("other").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    hubs = hot_keys(both, "dst")
-    for _ in range(max_rounds):
-        neighbour = split_join(
-            both, labels.withColumnRenamed("node", "dst"), "dst", hot=hubs
-        ).groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_n"))
-        stepped = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
-        ).checkpoint()
-        jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("_j"))
-        jumped = split_join(stepped, jump, "label", "left").select(
-            "node", F.least("label", F.coalesce("_j", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    return nodes.select("node").distinct().join(component_stars(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )

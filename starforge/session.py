@@ -57,18 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     without one is an error, because a machine-local folder is not shared by executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)"
-        )
-    root = tempfile.mkdtemp(prefix="run-")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

@@ -2,6 +2,7 @@
 
 import random
 
+from starforge.operators.graph import connected_components
 from starforge.operators.keys import assign_identity
 from starforge.plans.identity import member_identity_clusters
 from starforge.sources.schemas import SOURCE_SCHEMAS
@@ -51,6 +52,15 @@ def test_clusters_follow_chains_through_both_columns(spark):
     assert got == {u: (c, sizes[c]) for u, c in want.items()}
 
 
+def test_a_long_chain_in_the_worst_order_is_one_component(spark):
+    # Made-up links 1 - 200 - 199 - ... - 2: the smallest label would need a step per node.
+    order = [1, *range(200, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(n,) for n in [*order, 500]], "node bigint")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {n: 1 for n in order} | {500: 500}
+
+
 def test_identity_keys_are_new_and_unique(spark):
     rows = [(5, 1), (None, 2), (None, 2), (9, 3), (None, 4)] + [(None, 7)] * 30
     df = spark.createDataFrame(rows, "subscription_id bigint, user_id bigint")
