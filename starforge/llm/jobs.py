@@ -5,10 +5,21 @@ Jobs that use a tokenizer find its vocabulary in the folder that TOKENIZER_DIR n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe_codec, packing, sharding, token_counts
+from starforge.llm import (
+    bpe_codec,
+    html_text,
+    language_id,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    vector_search,
+)
 from starforge.llm.tokenizer_files import ByteLevelBPE, SharedVocabulary, WordEndBPE, tokenizer_path
 
 
@@ -60,3 +71,53 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents, _byte_level(spark)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit")
     )
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract_main_text(_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return vector_search.search_top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint and the group of near-duplicates it belongs to."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    groups = simhash.near_duplicate_groups(documents, "doc_id", shingle_words=3, max_bits=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language_id.fit_language_model(documents.where(_fold(4) != 2))
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify_language(texts, model)
+
+
+def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's rule counts and whether the quality rules keep it."""
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labels."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").where(_fold(5) != 0)
+    model = quality_model.fit_quality_model(documents, labels)
+    return quality_model.score_quality(documents, model).select(
+        "doc_id",
+        F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )

@@ -13,8 +13,8 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
-from itertools import compress, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,9 @@ from tokenizers import Tokenizer
 # store starts anew.
 KEPT_CHARS = 4_500_000
 
+# New words encoded in one call.
+NEW_WORDS = 5_000
+
 # Characters of text whose words are looked up together.
 BLOCK_CHARS = 1 << 20
 
@@ -62,7 +65,7 @@ def pack_ids(ids) -> bytes:
 class WordStore:
     """Values of distinct words, made for many new words at once."""
 
-    def __init__(self, make: Callable[[list[str]], Iterable]):
+    def __init__(self, make: Callable[[Sequence[str]], Iterable]):
         self.make = make
         self.kept: dict = {}
         self.chars = 0
@@ -74,7 +77,8 @@ class WordStore:
             self.kept, self.chars = {}, 0
         new = list(words.difference(self.kept))
         self.chars += sum(map(len, new))
-        self.kept.update(zip(new, self.make(new), strict=True))
+        for some in batched(new, NEW_WORDS):
+            self.kept.update(zip(some, self.make(some), strict=True))
         return self.kept
 
 
@@ -123,7 +127,7 @@ class ByteLevelBPE:
     def ids(self, text: str) -> list[int]:
         return self.coder.encode(text, allowed_special="all")
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Plain words in one go: their leading spaces show where each one's ids begin."""
         plain = [
             w[:1] == " " and w.count(" ") == 1 and bool(w[1:2].strip() and w[-1].strip()) and "<|" not in w
@@ -157,7 +161,7 @@ class WordEndBPE:
     def encoding(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Plain words in one go, with a special token in front of each."""
         plain = ["<|" not in w for w in words]
         ids = np.array(self.encoding("".join(self.mark + w for w in compress(words, plain))).ids, "<u4")
