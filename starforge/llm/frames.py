@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -55,3 +55,12 @@ def from_text(
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *new], [*names, *added.names])
 
     return df.select(*[df[c] for c in names], texts).mapInArrow(run, StructType([*kept.schema, *added]))
+
+
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with new columns that are evaluated once per row, however often they are used.
+
+    Spark copies a column's expression into each later filter and expression that uses it.
+    Values that leave a generator stay as they are.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.frames import without
+from starforge.llm.frames import computed_once, without
 from starforge.llm.text_statistics import SYMBOLS, count_chars, repeated_lines, share, split_words
 
 # Labelled rows read to fit a model, at most about this many.
@@ -35,11 +35,9 @@ STATISTICS = (
 def add_statistics(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """``documents`` with the classifier's statistics in ``_stats``; NULL counts as empty text."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words, size = F.col("_words"), F.col("_stats.chars")
-    n = F.size(words)
-    prepared = documents.withColumns({
+    counted = computed_once(documents, {
         "_words": split_words(text),
-        "_stats": F.struct(
+        "_counts": F.struct(
             F.length(text).alias("chars"),
             count_chars(text, SYMBOLS).alias("symbols"),
             count_chars(text, "!?").alias("exclamations"),
@@ -51,26 +49,26 @@ def add_statistics(documents: DataFrame, text_column: str = "text") -> DataFrame
             F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).alias("capitals"),
         ),
     })
-    same = F.size(F.filter(words, lambda w, i: w == F.get(words, i + 1)))
+    words, n = F.col("_words"), F.size("_words")
 
     def of(name: str) -> Column:
-        return F.col(f"_stats.{name}")
+        return F.col(f"_counts.{name}")
 
     rated = {
         "words": F.log1p(n.cast("double")),
-        "word_length": share(size, n),
+        "word_length": share(of("chars"), n),
         "symbols": share(of("symbols"), n),
         "exclamations": share(of("exclamations"), n),
         "capitals": share(of("capitals"), of("letters")),
-        "digits": share(of("digits"), size),
+        "digits": share(of("digits"), of("chars")),
         "punctuation": share(of("punctuation"), n),
-        "same_as_next": share(same, n),
+        "same_as_next": share(F.size(F.filter(words, lambda w, i: w == F.get(words, i + 1))), n),
         "distinct": share(F.size(F.array_distinct(words)), n),
         "repeated_lines": share(of("repeated_lines"), of("lines")),
-        "letters": share(of("letters"), size),
+        "letters": share(of("letters"), of("chars")),
     }
     stats = F.struct(*[rated[name].cast("double").alias(name) for name in STATISTICS])
-    return prepared.withColumn("_stats", stats).drop("_words")
+    return computed_once(counted, {"_stats": stats}).drop("_words", "_counts")
 
 
 # A condition is a statistic's number, a threshold and whether values above it are meant.
@@ -81,45 +79,53 @@ def holds(rule: Rule, rows: np.ndarray) -> np.ndarray:
     return reduce(and_, [(rows[:, s] > cut) == above for s, cut, above in rule])
 
 
-def _grow(rows: np.ndarray, target: np.ndarray, at: np.ndarray, path: Rule, fitted: np.ndarray) -> list[Rule]:
-    """The rules of a regression tree's nodes below ``path``; ``fitted`` gets its leaf means."""
-    fitted[at] = target[at].mean()
-    best = (1e-9, None)
-    if len(path) < DEPTH and len(at) >= 2 * LEAST_ROWS:
-        total, count = target[at].sum(), len(at)
-        for s in range(rows.shape[1]):
-            values = rows[at, s]
-            for cut in np.unique(np.quantile(values, np.linspace(0, 1, CUTS + 1)[:-1])):
-                low = values <= cut
-                n = low.sum()
-                if LEAST_ROWS <= n <= count - LEAST_ROWS:
-                    part = target[at][low].sum()
-                    gain = part**2 / n + (total - part) ** 2 / (count - n) - total**2 / count
-                    if gain > best[0]:
-                        best = (gain, (s, float(cut)))
-    if best[1] is None:
+class _Binned:
+    """Rows with each statistic's values sorted into bins between ``CUTS`` quantiles."""
+
+    def __init__(self, rows: np.ndarray):
+        self.cuts = [np.unique(np.quantile(c, np.linspace(0, 1, CUTS + 1)[:-1])) for c in rows.T]
+        self.bins = np.stack([np.searchsorted(cuts, c) for cuts, c in zip(self.cuts, rows.T)])
+
+    def best_split(self, at: np.ndarray, target: np.ndarray) -> tuple[int, int] | None:
+        """The statistic and cut that explain most of ``target`` in the rows ``at``."""
+        total, count, best, found = target.sum(), len(at), 1e-9, None
+        for s, cuts in enumerate(self.cuts):
+            bins = self.bins[s, at]
+            low = np.cumsum(np.bincount(bins, minlength=len(cuts) + 1))[:-1]
+            part = np.cumsum(np.bincount(bins, target, len(cuts) + 1))[:-1]
+            fair = (low >= LEAST_ROWS) & (low <= count - LEAST_ROWS)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = part**2 / low + (total - part) ** 2 / (count - low) - total**2 / count
+            gain = np.where(fair, gain, 0)
+            if len(gain) and gain.max() > best:
+                best, found = gain.max(), (s, int(gain.argmax()))
+        return found
+
+
+def _grow(binned: _Binned, target: np.ndarray, at: np.ndarray, path: Rule) -> list[Rule]:
+    """The paths to all nodes of a regression tree below ``path``, which leads to ``at``."""
+    split = binned.best_split(at, target[at]) if len(path) < DEPTH else None
+    if split is None:
         return []
-    s, cut = best[1]
+    s, cut = split
     out = []
     for above in (False, True):
-        branch = (*path, (s, cut, above))
-        out += [branch, *_grow(rows, target, at[(rows[at, s] > cut) == above], branch, fitted)]
+        branch = (*path, (s, float(binned.cuts[s][cut]), above))
+        out += [branch, *_grow(binned, target, at[(binned.bins[s, at] > cut) == above], branch)]
     return out
 
 
 def extract_rules(rows: np.ndarray, labels: np.ndarray, seed: int = 3) -> list[Rule]:
     """All distinct paths of boosted trees, each grown on a random half of the rows."""
-    rng, margin, rules = np.random.default_rng(seed), np.zeros(len(rows)), {}
+    rng, margin, rules, binned = np.random.default_rng(seed), np.zeros(len(rows)), {}, _Binned(rows)
     for _ in range(TREES):
         left = labels - 1 / (1 + np.exp(-margin))
-        half = rng.permutation(len(rows))[: max(1, len(rows) // 2)]
-        tree = _grow(rows, left, half, (), np.zeros(len(rows)))
+        tree = _grow(binned, left, rng.permutation(len(rows))[: max(1, len(rows) // 2)], ())
         rules |= dict.fromkeys(tree)
-        leaves = [r for r in tree if not any(len(o) > len(r) and o[: len(r)] == r for o in tree)]
-        for leaf in leaves:
-            there = holds(leaf, rows)
-            if there.any():
-                margin[there] += SHRINKAGE * 4 * left[there].mean()
+        for leaf in tree:
+            if not any(len(o) > len(leaf) and o[: len(leaf)] == leaf for o in tree):
+                there = holds(leaf, rows)
+                margin[there] += SHRINKAGE * 4 * left[there].mean() if there.any() else 0
     return list(rules)
 
 
@@ -142,15 +148,20 @@ class RuleModel:
 
 
 def fit_lasso(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Intercept and weights of a logistic regression with an L1 penalty (proximal gradient)."""
+    """Intercept and weights of a logistic regression with an L1 penalty (proximal gradient).
+
+    ``features`` are 0 or 1. Rows with the same features are weighed as one.
+    """
     n, size = features.shape
-    inputs = np.column_stack([np.ones(n), features])
-    step = 4 * n / max(1e-9, np.linalg.norm(inputs, 2) ** 2)
+    distinct, group, count = np.unique(np.packbits(features, axis=1), axis=0, return_inverse=True, return_counts=True)
+    inputs = np.column_stack([np.ones(len(distinct)), np.unpackbits(distinct, axis=1, count=size)])
+    positive = np.bincount(group.ravel(), labels)
+    step = 4 * n / np.linalg.eigvalsh(inputs.T @ (count[:, None] * inputs)).max()
     rate = np.clip(labels.mean(), 0.01, 0.99)
     weights = np.r_[np.log(rate / (1 - rate)), np.zeros(size)]
     ahead, speed = weights, 1.0
     for _ in range(STEPS):
-        gradient = inputs.T @ (1 / (1 + np.exp(-inputs @ ahead)) - labels) / n
+        gradient = inputs.T @ (count / (1 + np.exp(-inputs @ ahead)) - positive) / n
         new = ahead - step * gradient
         new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - step * PENALTY, 0)
         faster = (1 + np.sqrt(1 + 4 * speed**2)) / 2
@@ -181,7 +192,7 @@ def fit_quality_model(
     if not rules:
         rate = float(np.clip(target.mean(), 0.01, 0.99))
         return RuleModel(float(np.log(rate / (1 - rate))), [])
-    intercept, weights = fit_lasso(np.stack([holds(r, rows) for r in rules], axis=1).astype(float), target)
+    intercept, weights = fit_lasso(np.stack([holds(r, rows) for r in rules], axis=1), target)
     return RuleModel(intercept, [(r, float(w)) for r, w in zip(rules, weights) if w])
 
 
@@ -191,4 +202,6 @@ def score_quality(documents: DataFrame, model: RuleModel, text_column: str = "te
     NULL and empty texts are scored as texts without words. All columns stay; one named
     ``score`` is replaced.
     """
-    return add_statistics(without(documents, ["score"]), text_column).withColumn("score", model.score()).drop("_stats")
+    return add_statistics(without(documents, ["score"]), text_column).select(
+        "*", model.score().alias("score")
+    ).drop("_stats")

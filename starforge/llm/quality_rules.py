@@ -8,8 +8,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.frames import without
-from starforge.llm.text_statistics import SYMBOLS, add_repeated_words, count_chars, repeated_lines, share, split_words
+from starforge.llm.frames import computed_once, without
+from starforge.llm.text_statistics import (
+    BLANKS,
+    SYMBOLS,
+    add_repeated_words,
+    count_chars,
+    repeated_lines,
+    share,
+    split_words,
+)
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -53,23 +61,19 @@ def judge_quality(documents: DataFrame, thresholds: tuple = THRESHOLDS, text_col
     others = [c for c in documents.columns if c != text_column]
     text = F.coalesce(F.col("_text"), F.lit(""))
     stop_words = F.filter("_words", lambda w: w.isin(STOP_WORDS))
-    counted = documents.select(*others, F.col(text_column).alias("_text")).select(
-        *others,
-        split_words(text).alias("_words"),
-        count_chars(text, SYMBOLS).cast("long").alias("n_symbols"),
-        count_chars(text, "!").alias("_exclamations"),
-        repeated_lines(text).cast("long").alias("n_dup_lines"),
-        F.size(F.split(text, "\n")).alias("_lines"),
-        F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-    )
-    counted = add_repeated_words(counted, "_words", "n_repeat_words").select(
-        *others,
-        F.size("_words").cast("long").alias("n_words"),
-        "word_chars", "n_symbols", "n_dup_lines",
-        F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
-        "_exclamations", "_lines",
-        F.size(stop_words).alias("_stop_words"),
-    )
+    counted = computed_once(documents.select(*others, F.col(text_column).alias("_text")), {
+        "_words": split_words(text),
+        "n_symbols": count_chars(text, SYMBOLS).cast("long"),
+        "_exclamations": count_chars(text, "!"),
+        "n_dup_lines": repeated_lines(text).cast("long"),
+        "_lines": F.size(F.split(text, "\n")),
+        "word_chars": F.length(F.translate(text, BLANKS, "")).cast("long"),
+    }).drop("_text")
+    counted = computed_once(add_repeated_words(counted, "_words", "_repeats"), {
+        "n_words": F.size("_words").cast("long"),
+        "n_repeat_words": F.col("_repeats").cast("long"),
+        "_stop_words": F.size(stop_words),
+    }).drop("_words", "_repeats")
     n = F.col("n_words")
     rated = counted.withColumns({
         "word_length": share(F.col("word_chars"), n),
