@@ -209,8 +209,7 @@ def snapshot_csv_export(spark, source_dir):
     store = new_store(spark, "snapshot_csv")
     src = read_sources(spark, source_dir)
     load.full_load(store, src, REPORT_DATE)
-    folder = f"{store.root}/export/snapshot"
-    load.export_snapshot(store, folder)
+    folder = load.export_snapshot(store, f"{store.root}/export/snapshot")
     return read_csv_text(spark, folder, [c for c, _ in SNAPSHOT_COLUMNS])
 
 
@@ -225,10 +224,11 @@ def warehouse_rerun_unchanged(spark, source_dir):
     """Load twice over the same sources; the second run must add and change nothing."""
     store = new_store(spark, "rerun")
     src = read_sources(spark, source_dir)
-    load.full_load(store, src, REPORT_DATE)
+    exports = f"{store.root}/export/snapshot"
+    load.full_load(store, src, REPORT_DATE, export_folder=exports)
     first = {n: [b.path for b in store.batches(n)] for n in load.WAREHOUSE}
     first_counts = load.table_counts(store)
-    load.full_load(store, src, REPORT_DATE)
+    load.full_load(store, src, REPORT_DATE, export_folder=exports)
     rows = []
     for name in load.WAREHOUSE:
         before = store.read_paths(first[name])
@@ -265,7 +265,7 @@ def warehouse_resume_after_stop(spark, source_dir):
         store.append("snapshot", broken)
     except Exception:
         pass
-    load.full_load(store, src, REPORT_DATE)
+    load.full_load(store, src, REPORT_DATE, export_folder=f"{store.root}/export/snapshot")
     counts = load.table_counts(store)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
@@ -416,7 +416,7 @@ def film_rating_vs_popularity(spark, source_dir):
 
 # Streams ------------------------------------------------------------------------------
 def _diary_stream(spark, source_dir):
-    return streams.read_stream(spark, source_dir, "diary_entries", "diary_entries.parquet")
+    return streams.read_stream(spark, source_dir, "diary_entries")
 
 
 def diary_stream_dedupe(spark, source_dir):
@@ -445,7 +445,7 @@ def diary_stream_fact_append(spark, source_dir):
 
 def watch_stream_date_dimension(spark, source_dir):
     store = new_store(spark, "watch_stream_dates")
-    stream = streams.read_stream(spark, source_dir, "watch_log", "watch_log.parquet")
+    stream = streams.read_stream(spark, source_dir, "watch_log")
     streams.grow_date_dimension(stream, store, f"{store.root}/progress")
     return store.read("dim_date", WAREHOUSE_SCHEMAS["dim_date"])
 

@@ -1,6 +1,6 @@
 """Approximate statistics with stated error bounds, for columns too large for exact ones.
 
-All are mergeable sketches (HyperLogLog++ and Greenwald-Khanna) that Spark builds per task
+All are mergeable sketches (HyperLogLog and Greenwald-Khanna) that Spark builds per task
 and merges, so memory per group is fixed however many rows the group has.
 """
 
@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every estimate well
-# inside a 5% tolerance.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2 to this power): small groups are counted all but exactly,
+# large ones with a relative standard deviation under 1%.
+DISTINCT_LOG_SIZE = 14
 # Greenwald-Khanna accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_group(
-    df: DataFrame, group: str, value: str, name: str, rsd: float = DISTINCT_RSD
+    df: DataFrame, group: str, value: str, name: str, log_size: int = DISTINCT_LOG_SIZE
 ) -> DataFrame:
     return df.where(F.col(group).isNotNull()).groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size)).cast("double").alias(name)
     )
 
 

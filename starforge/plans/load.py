@@ -14,6 +14,7 @@ cover every delivery so far, while stored dimension rows keep their first-seen v
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -132,7 +133,14 @@ def load_snapshot(store: TableStore, as_of: dt.date | str | None, tag: str | Non
 
 
 def export_snapshot(store: TableStore, folder: str, single_file: bool = False) -> str:
-    return write_csv(store.read("snapshot"), folder, single_file)
+    """Write the snapshot as CSV to a new folder inside ``folder`` and return its path.
+
+    Earlier exports stay as they are, so a load can be repeated, or restarted after a stop
+    during its export, with the same ``folder``. Names sort by time; a finished export holds
+    the marker ``_SUCCESS``.
+    """
+    name = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return write_csv(store.read("snapshot"), f"{folder.rstrip('/')}/{name}", single_file)
 
 
 def full_load(

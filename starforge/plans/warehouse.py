@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starforge.operators.impute import FillValue
@@ -18,6 +17,7 @@ from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import staging
 from starforge.plans.snapshot import build_snapshot
+from starforge.session import checkpoint_root
 
 # Reporting date of the standard job set; every age-dependent value uses it.
 REPORT_DATE = dt.date(2024, 6, 15)
@@ -70,14 +70,15 @@ def build_star(
     """All tables as lazy DataFrames.
 
     The cleaning statistics read each staging dimension once more than the final plan
-    does; ``persist_staging`` keeps the dimension-sized staging frames (members, films,
-    cast) so those passes do not redo the staging joins. Lost cached blocks are simply
-    recomputed from their lineage.
+    does; ``persist_staging`` checkpoints the dimension-sized staging frames (members, films,
+    cast) so those passes do not redo the staging joins. They belong to this build alone: the
+    next one reads the sources afresh.
     """
     stage = staging_tables(src)
     if persist_staging:
         for name in ("stage_member", "stage_film", "stage_cast"):
-            stage[name] = stage[name].persist(StorageLevel.MEMORY_AND_DISK)
+            checkpoint_root(stage[name].sparkSession)
+            stage[name] = stage[name].checkpoint()
     tables, fills = clean_dimensions(stage, as_of)
     # Fact rows are a subset of the raw diary, so its hot keys are found on two columns
     # of the source scan instead of on the joined fact.

@@ -61,8 +61,8 @@ def ingest_table(
     ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{table}")
     return rows.agg(
         F.lit(table).alias("table_name"),
-        F.sum("_copies").cast("long").alias("rows_read"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("copies_dropped"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("copies_dropped"),
         F.count_if(F.col("_reason").isNotNull()).cast("long").alias("rows_quarantined"),
     ).withColumn(
         "rows_kept", F.col("rows_read") - F.col("copies_dropped") - F.col("rows_quarantined")

@@ -28,16 +28,17 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     table: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream with the table's declared schema."""
+    """``<folder>/<table>.parquet`` as a stream with the table's declared schema.
+
+    The table may be one file or a folder in which part files arrive.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern the path may name a file; a plain path would have to be a folder.
+    return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
 def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
@@ -62,10 +63,6 @@ def dedupe_diary(
     return _run(query, until_done)
 
 
-def _epoch_tag(batch_id: int) -> str:
-    return f"epoch{batch_id:010d}"
-
-
 def _classified(stream: DataFrame, store: TableStore) -> DataFrame:
     """Distinct streamed entries with their date id and reason, against stored tables."""
     return facts.classify_entries(
@@ -85,12 +82,11 @@ def append_fact_stream(
     classified = _classified(stream, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = _epoch_tag(batch_id)
-        if store.has_tag("fact_diary", tag):
-            return
         batch = batch.persist()
-        store.append("fact_quarantine", facts.quarantine_rows(batch), tag)
-        store.append("fact_diary", facts.fact_rows(batch), tag)
+        # A restart may repeat a batch after a stop between the writes, and a batch load may
+        # have stored some entries before; each table takes only the keys it lacks.
+        store.append_new_keys("fact_quarantine", facts.quarantine_rows(batch), ["diary_entry_id"])
+        store.append_new_keys("fact_diary", facts.fact_rows(batch), ["diary_entry_id"])
         batch.unpersist()
 
     query = (
@@ -113,16 +109,13 @@ def append_snapshot_stream(
     classified = _classified(stream, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = _epoch_tag(batch_id)
-        if store.has_tag("snapshot", tag):
-            return
         fact = facts.fact_rows(batch).persist()
         rows = build_snapshot(
             fact,
             store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
             store.read("dim_watched"), store.read("dim_date"), as_of,
         )
-        store.append("snapshot", rows, tag)
+        store.append_new_keys("snapshot", rows, ["diary_entry_id"])
         fact.unpersist()
 
     query = (
@@ -145,16 +138,13 @@ def grow_date_dimension(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = _epoch_tag(batch_id)
-        if store.has_tag(name, tag):
-            return
         stored = store.read(name, WAREHOUSE_SCHEMAS["dim_date"])
         top = stored.agg(F.max("date_id")).first()[0] or 0
         fresh = (
             staging.observed_dates(batch)
             .join(stored.select("date"), "date", "left_anti")
         )
-        store.append(name, staging.date_rows(fresh, start=top + 1), tag)
+        store.append(name, staging.date_rows(fresh, start=top + 1))
 
     query = (
         stream.select("watch_date").writeStream.foreachBatch(write)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starforge.plans import load
 from starforge.sources.store import TableStore
 
 
@@ -35,3 +36,11 @@ def test_replace_switches_version_on_commit(spark, work_dir):
     assert [tuple(r) for r in store.read("t").collect()] == [(7, "x")]
     store.append("t", spark.createDataFrame([(8, "y")], "k long, extra string"))
     assert store.count("t") == 2
+
+
+def test_exports_to_one_folder_can_be_repeated(spark, work_dir):
+    store = TableStore(spark, f"{work_dir}/wh")
+    store.append("snapshot", spark.createDataFrame([(1, "a"), (2, None)], "diary_entry_id bigint, name string"))
+    paths = [load.export_snapshot(store, f"{work_dir}/export") for _ in range(2)]
+    first, second = [sorted(spark.read.csv(p, header=True).collect()) for p in paths]
+    assert paths[0] != paths[1] and first == second and len(first) == 2

@@ -81,3 +81,28 @@ def test_date_stream_numbers_without_gaps(spark, data_dir, work_dir):
     ids = sorted(r.date_id for r in dim.collect())
     assert ids == list(range(1, n + 1))
     assert dim.select("date").distinct().count() == n
+
+
+def test_a_table_of_part_files_is_read_like_a_single_file(spark, data_dir, work_dir):
+    diary = read_sources(spark, str(data_dir / "odd"), ["diary_entries"])["diary_entries"]
+    diary.repartition(3).write.parquet(f"{work_dir}/many/diary_entries.parquet")
+    counts = []
+    for folder in (str(data_dir / "odd"), f"{work_dir}/many"):
+        out = f"{work_dir}/out{len(counts)}"
+        streams.dedupe_diary(streams.read_stream(spark, folder, "diary_entries"), out, f"{out}-progress")
+        counts.append(spark.read.parquet(out).count())
+    assert counts == [diary.select("diary_entry_id").distinct().count()] * 2
+
+
+def test_a_stream_over_a_loaded_fact_adds_nothing_twice(spark, data_dir, work_dir):
+    src = read_sources(spark, str(data_dir / "odd"))
+    store = TableStore(spark, f"{work_dir}/wh")
+    load.write_staging(store, src)
+    for name in load.DIMENSIONS:
+        load.load_dimension(store, name, REPORT_DATE)
+    load.load_fact(store, src["diary_entries"])
+    before = store.count("fact_diary"), store.count("fact_quarantine")
+    streams.append_fact_stream(
+        streams.read_stream(spark, str(data_dir / "odd"), "diary_entries"), store, f"{work_dir}/progress"
+    )
+    assert (store.count("fact_diary"), store.count("fact_quarantine")) == before
