@@ -14,8 +14,8 @@ from starforge.llm import language_id, packing, quality_model, simhash
 from starforge.llm.frames import stored
 from starforge.llm.tokenizer_files import ByteLevelBPE, SharedVocabulary, tokenizer_path
 
-# A document whose best language scores lower is rejected.
-LEAST_LANGUAGE_SCORE = 0.5
+# A document whose best language scores lower is rejected: no known language is even close.
+LEAST_LANGUAGE_SCORE = 0.25
 
 # A document that is less likely to be of good quality is rejected.
 LEAST_QUALITY_SCORE = 0.3
