@@ -288,7 +288,10 @@ def diary_fact_reconciliation(spark, source_dir):
 def snapshot_reconciliation(spark, source_dir):
     star = build_star(read_sources(spark, source_dir))
     t = star.tables
-    return snapshot_gaps(t["fact_diary"], t["dim_member"], t["dim_film"], t["dim_cast"], t["dim_watched"], t["dim_date"])
+    return snapshot_gaps(
+        t["fact_diary"], t["dim_member"], t["dim_film"], t["dim_cast"], t["dim_watched"], t["dim_date"],
+        star.hot_members, star.hot_films,
+    )
 
 
 def not_null_violations(spark, source_dir):
@@ -296,7 +299,7 @@ def not_null_violations(spark, source_dir):
     star = build_star(src)
     classified = facts.classify_entries(
         facts.distinct_entries(src["diary_entries"]),
-        star.staging["stage_member"].select("user_id"), star.staging["stage_date"],
+        star.staging["stage_member"].select("user_id"), star.staging["stage_date"], star.hot_members,
     )
     return required_violations(facts.qualified_rows(classified), star.tables["snapshot"])
 

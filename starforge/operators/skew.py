@@ -76,20 +76,20 @@ def split_join(
     salt 0. ``small`` repeats each hot key's rows once per salt (hot keys times salts rows
     at most) and keeps one copy of every other row. One join on (key, salt) then handles
     everything: no branch of the plan is computed twice. ``how`` is inner, left,
-    left_semi or left_anti.
+    left_semi or left_anti. Joins that keep unmatched rows spread those with a NULL key, too.
     """
     if hot is None:
         hot = hot_keys(big, key, min_share)
-    if not hot:
+    if not hot and how in ("inner", "left_semi"):
         return big.join(small, key, how)
     if salts is None:
         parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         salts = max(2, min(parts, MAX_SALTS))
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     basis = [F.col(c) for c in (salt_by or big.columns)]
     salted_big = big.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*basis), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col(key).isNull() | is_hot, F.pmod(F.xxhash64(*basis), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
     )
     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
         F.array(F.lit(0))

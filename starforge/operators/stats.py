@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Histogram rows that a median may read back.
+READ_BACK = 10_000
+# Accuracy of the quantiles that narrow a median's bracket.
+ACCURACY = 100_000
+
+
 def mode_column(c: Column) -> Column:
     """Most frequent non-NULL value; the smallest value wins a tie (false before true)."""
     return F.mode(c, deterministic=True)
@@ -76,8 +82,8 @@ def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
     """Values at 0-based ranks k1 and k2 if both lie in [lo, hi], else None.
 
     Values below ``lo`` fold into one NULL histogram row whose count offsets the ranks, so
-    one aggregation yields everything. The histogram holds only the distinct values of
-    the bracket (bounded by the quantile accuracy), which is small enough to read back.
+    one aggregation yields everything. At most ``READ_BACK`` histogram rows are read back; a
+    bracket with more distinct values is first narrowed around the wanted ranks.
     """
     v = F.col(column)
     hist = (
@@ -85,8 +91,12 @@ def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
         .select(F.when(v >= F.lit(lo), v).alias("v"))
         .groupBy("v")
         .count()
+        .limit(READ_BACK + 1)
         .collect()
     )
+    if len(hist) > READ_BACK:
+        narrower = _narrow(df.where(v <= F.lit(hi)), column, lo, k1, k2)
+        return narrower and _pick_ranks(df, column, *narrower, k1, k2)
     below = sum(r["count"] for r in hist if r["v"] is None)
     if below > k1:
         return None
@@ -101,7 +111,23 @@ def _pick_ranks(df: DataFrame, column: str, lo, hi, k1: int, k2: int):
     return (a, b) if b is not None else None
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> object:
+def _narrow(df: DataFrame, column: str, lo, k1: int, k2: int):
+    """Values closer around ranks k1 and k2 than ``lo`` and the largest one of ``df``.
+
+    None if the ranks lie outside. A bracket keeps about 8/``ACCURACY`` of its rows.
+    """
+    v = F.col(column)
+    below, inside = df.agg(F.count_if(v < F.lit(lo)), F.count_if(v >= F.lit(lo))).first()
+    if not below <= k1 <= k2 < below + inside:
+        return None
+    ends = [
+        max(0.0, (k1 - below) / inside - 3.0 / ACCURACY),
+        min(1.0, (k2 + 1 - below) / inside + 3.0 / ACCURACY),
+    ]
+    return df.where(v >= F.lit(lo)).agg(F.percentile_approx(v, ends, ACCURACY)).first()[0]
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = ACCURACY) -> object:
     """Exact median of a column (mean of the two middle values), without one big task.
 
     1. ``percentile_approx`` brackets the middle ranks: with relative error 1/accuracy the

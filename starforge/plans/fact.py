@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.skew import split_join
+from starforge.operators.skew import hot_keys, split_join
 
 FACT_COLUMNS = ["diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "rating"]
 
@@ -28,17 +28,13 @@ def classify_entries(
     """Entries with their ``date_id`` and the first reason they miss the fact (or NULL).
 
     Reasons in order: null_member, unknown_member, null_date, unknown_date, null_film.
-    The member lookup is a shuffle join on ``user_id`` in which members holding a large
-    share of all entries are joined by broadcast (``split_join``); the date dimension has
-    one row per calendar day, a proven small size, and is broadcast.
+    The member lookup is a shuffle join on ``user_id`` in which the entries of very active
+    members, and those without a member, are spread over many tasks (``split_join``); the
+    date dimension has one row per calendar day, a proven small size, and is broadcast.
     """
     members = member_keys.select("user_id").distinct().withColumn("_known", F.lit(True))
     day = dates.select(F.col("date").alias("watched_date"), "date_id")
-    lookup = (
-        entries.join(members, "user_id", "left")
-        if entries.isStreaming
-        else split_join(entries, members, "user_id", "left", hot=hot_members)
-    )
+    lookup = split_join(entries, members, "user_id", "left", hot=hot_members)
     joined = lookup.join(F.broadcast(day), "watched_date", "left")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_member"))
@@ -90,5 +86,6 @@ def fact_reconciliation(
     diary_entries: DataFrame, member_keys: DataFrame, dates: DataFrame
 ) -> DataFrame:
     """Every distinct entry that is not a fact row, with its one reason."""
-    classified = classify_entries(distinct_entries(diary_entries), member_keys, dates)
+    hot = hot_keys(diary_entries, "user_id")
+    classified = classify_entries(distinct_entries(diary_entries), member_keys, dates, hot)
     return classified.where(F.col("reason").isNotNull()).select("diary_entry_id", "reason")

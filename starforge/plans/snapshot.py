@@ -58,8 +58,14 @@ def snapshot_reconciliation(
     dim_cast: DataFrame,
     dim_watched: DataFrame,
     dim_date: DataFrame,
+    hot_members: list | None = None,
+    hot_films: list | None = None,
 ) -> DataFrame:
-    """Fact rows missing from the snapshot, naming the dimensions they fail to match."""
+    """Fact rows missing from the snapshot, naming the dimensions they fail to match.
+
+    The hot key lists serve as in ``build_snapshot``; a cast id is a film id.
+    """
+    hot = {"user_id": hot_members, "film_id": hot_films, "cast_id": hot_films}
     lookups = [
         ("member", "user_id", dim_member.select("user_id")),
         ("film", "film_id", dim_film.select("film_id")),
@@ -70,9 +76,10 @@ def snapshot_reconciliation(
     rows = fact.select("diary_entry_id", "user_id", "film_id", "cast_id", "date_id")
     for name, key, keys in lookups:
         flag = keys.distinct().withColumn(f"_has_{name}", F.lit(True))
-        if name == "date":
-            flag = F.broadcast(flag)
-        rows = rows.join(flag, key, "left")
+        if key in hot:
+            rows = split_join(rows, flag, key, "left", hot=hot[key])
+        else:
+            rows = rows.join(F.broadcast(flag) if name == "date" else flag, key, "left")
     missing = F.concat_ws(
         ",", *[F.when(F.col(f"_has_{n}").isNull(), F.lit(n)) for n, _, _ in lookups]
     )

@@ -42,6 +42,8 @@ class Star:
     staging: dict[str, DataFrame]
     tables: dict[str, DataFrame]
     fills: dict[str, list[FillValue]] = field(default_factory=dict)
+    hot_members: list = field(default_factory=list)
+    hot_films: list = field(default_factory=list)
 
 
 def clean_dimensions(
@@ -93,4 +95,4 @@ def build_star(
         fact, tables["dim_member"], tables["dim_film"], tables["dim_cast"],
         tables["dim_watched"], tables["dim_date"], as_of, hot_members, hot_films,
     )
-    return Star(stage, tables, fills)
+    return Star(stage, tables, fills, hot_members, hot_films)

@@ -63,12 +63,10 @@ def dedupe_diary(
     return _run(query, until_done)
 
 
-def _classified(stream: DataFrame, store: TableStore) -> DataFrame:
-    """Distinct streamed entries with their date id and reason, against stored tables."""
+def _classified(batch: DataFrame, store: TableStore) -> DataFrame:
+    """A micro-batch's entries with their date id and reason, against stored tables."""
     return facts.classify_entries(
-        stream.dropDuplicates(["diary_entry_id"]),
-        store.read("stage_member").select("user_id"),
-        store.read("dim_date"),
+        batch, store.read("stage_member").select("user_id"), store.read("dim_date")
     )
 
 
@@ -79,18 +77,18 @@ def append_fact_stream(
 
     The member and date tables must already be stored; they are read as static sides.
     """
-    classified = _classified(stream, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        classified = _classified(batch, store)
         # A restart may repeat a batch after a stop between the writes, and a batch load may
         # have stored some entries before; each table takes only the keys it lacks.
-        store.append_new_keys("fact_quarantine", facts.quarantine_rows(batch), ["diary_entry_id"])
-        store.append_new_keys("fact_diary", facts.fact_rows(batch), ["diary_entry_id"])
+        store.append_new_keys("fact_quarantine", facts.quarantine_rows(classified), ["diary_entry_id"])
+        store.append_new_keys("fact_diary", facts.fact_rows(classified), ["diary_entry_id"])
         batch.unpersist()
 
     query = (
-        classified.writeStream.foreachBatch(write)
+        stream.dropDuplicates(["diary_entry_id"]).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -106,10 +104,10 @@ def append_snapshot_stream(
     until_done: bool = True,
 ) -> StreamingQuery:
     """Join each micro-batch's new fact rows to the stored dimensions and append them."""
-    classified = _classified(stream, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fact = facts.fact_rows(batch).persist()
+        batch = batch.persist()
+        fact = facts.fact_rows(_classified(batch, store)).persist()
         rows = build_snapshot(
             fact,
             store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
@@ -117,9 +115,10 @@ def append_snapshot_stream(
         )
         store.append_new_keys("snapshot", rows, ["diary_entry_id"])
         fact.unpersist()
+        batch.unpersist()
 
     query = (
-        classified.writeStream.foreachBatch(write)
+        stream.dropDuplicates(["diary_entry_id"]).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

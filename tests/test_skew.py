@@ -29,3 +29,11 @@ def test_salted_join_equals_plain_join(frames, how):
     plain = Counter(map(tuple, big.join(small, "k", how).collect()))
     salted = split_join(big, small, "k", how, min_share=0.25, salts=16)
     assert Counter(map(tuple, salted.select(*big.join(small, "k", how).columns).collect())) == plain
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_key_are_kept_when_no_key_is_hot(frames, how):
+    big, small = frames
+    plain = Counter(map(tuple, big.join(small, "k", how).select("id", "k").collect()))
+    salted = split_join(big, small, "k", how, hot=[], salts=16).select("id", "k")
+    assert Counter(map(tuple, salted.collect())) == plain

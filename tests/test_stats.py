@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.impute import Fill, MODE, fill_values, harmonise_by_first, marker_mode_impute
+from starforge.operators import stats
 from starforge.operators.stats import exact_median, grouped_median, grouped_mode, mode_by_count
 
 
@@ -29,6 +30,12 @@ def test_exact_median_matches_brute_force(spark, seed):
     assert got == (None if want is None else int(want))
 
 
+def test_exact_median_narrows_a_bracket_too_large_to_read_back(spark, monkeypatch):
+    monkeypatch.setattr(stats, "READ_BACK", 20)
+    df = spark.range(5_000).select((F.col("id") * 7 % 5_000).cast("double").alias("v"))
+    assert exact_median(df, "v", accuracy=50) == 2499.5
+
+
 def test_exact_median_decimal_rounds_half_up(spark):
     rows = [(Decimal("1.000001"),), (Decimal("1.000002"),), (None,)]
     df = spark.createDataFrame(rows, "v decimal(18,6)")
