@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starforge.llm.frames import computed_once, without
 from starforge.llm.text_statistics import (
-    BLANKS,
     SYMBOLS,
     add_repeated_words,
     count_chars,
@@ -67,10 +66,10 @@ def judge_quality(documents: DataFrame, thresholds: tuple = THRESHOLDS, text_col
         "_exclamations": count_chars(text, "!"),
         "n_dup_lines": repeated_lines(text).cast("long"),
         "_lines": F.size(F.split(text, "\n")),
-        "word_chars": F.length(F.translate(text, BLANKS, "")).cast("long"),
     }).drop("_text")
     counted = computed_once(add_repeated_words(counted, "_words", "_repeats"), {
         "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.concat_ws("", "_words")).cast("long"),
         "n_repeat_words": F.col("_repeats").cast("long"),
         "_stop_words": F.size(stop_words),
     }).drop("_words", "_repeats")

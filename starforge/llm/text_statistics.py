@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.frames import computed_once
+
 # ASCII white space, which separates words.
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -12,7 +16,7 @@ SYMBOLS = "#*$%&|<>"
 
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are among ``chars``."""
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+    return F.length(F.regexp_replace(text, f"[^{re.escape(chars)}]+", ""))
 
 
 def split_words(text: Column) -> Column:
@@ -35,30 +39,20 @@ def repeated_lines(text: Column) -> Column:
 def add_repeated_words(texts: DataFrame, words: str, name: str, window: int = 3) -> DataFrame:
     """``texts`` with the number of words inside word windows that occur more than once.
 
-    Windows are first compared by hash; only texts in which a hash repeats have their windows
-    sorted as text, so that equal ones are neighbours.
+    A text's windows are sorted by 64-bit hash, so that equal ones are neighbours. Hashes are only
+    compared within a text: texts of thousands of words add up to 100 TB before one collision is
+    likely.
     """
-    def starts(word_list: Column) -> Column:
-        return F.when(F.size(word_list) >= window, F.sequence(F.lit(1), F.size(word_list) - window + 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-
-    def at(word_list: Column, i: Column) -> list[Column]:
-        return [F.get(word_list, i - 1 + k) for k in range(window)]
-
-    hashes = F.transform(starts(F.col(words)), lambda i: F.xxhash64(*at(F.col(words), i)))
-    hashed = texts.withColumn("_hashes", hashes)
-    repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
-    windows = F.array_sort(
-        F.transform(starts(F.col(words)), lambda i: F.struct(F.concat_ws(" ", *at(F.col(words), i)).alias("w"), i.alias("i")))
+    count = F.greatest(F.size(words) - (window - 1), F.lit(0))
+    hashes = F.transform(
+        F.slice(words, 1, count), lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)])
     )
-    ordered = hashed.withColumn("_windows", F.when(repeats, windows)).drop("_hashes")
-
-    def beside(w: Column, k: Column) -> Column:
-        same_before = F.coalesce(F.get("_windows", k - 1).getField("w") == w.getField("w"), F.lit(False))
-        same_after = F.coalesce(F.get("_windows", k + 1).getField("w") == w.getField("w"), F.lit(False))
-        return same_before | same_after
-
-    twice = F.filter("_windows", beside)
-    covered = F.array_distinct(F.flatten(F.transform(twice, lambda w: F.array(*[w.getField("i") + k for k in range(window)]))))
-    return ordered.withColumn(name, F.coalesce(F.when(F.col("_windows").isNotNull(), F.size(covered)), F.lit(0))).drop("_windows")
+    hashed = computed_once(texts, {"_hash": hashes, "_at": F.when(count > 0, F.sequence(F.lit(0), count - 1))})
+    ordered = computed_once(hashed, {"_windows": F.sort_array(F.arrays_zip("_hash", "_at"))}).drop("_hash", "_at")
+    neighbours = F.arrays_zip("_windows", F.slice("_windows", 2, F.greatest(F.size("_windows"), F.lit(0))))
+    equal = F.filter(neighbours, lambda pair: pair["_windows"]["_hash"] == pair["1"]["_hash"])
+    found = computed_once(ordered, {"_equal": equal}).drop("_windows")
+    places = F.array_distinct(F.concat(F.col("_equal._windows._at"), F.col("_equal.1._at")))
+    found = computed_once(found, {"_places": places}).drop("_equal")
+    covered = F.array_distinct(F.flatten(F.transform("_places", lambda i: F.array(*[i + k for k in range(window)]))))
+    return found.withColumn(name, F.greatest(F.size(covered), F.lit(0))).drop("_places")
