@@ -14,8 +14,10 @@ from starforge.llm import language_id, packing, quality_model, simhash
 from starforge.llm.frames import stored
 from starforge.llm.tokenizer_files import ByteLevelBPE, SharedVocabulary, tokenizer_path
 
-# A document whose best language scores lower is rejected: no known language is even close.
-LEAST_LANGUAGE_SCORE = 0.25
+# A document with a smaller share of familiar n-grams, against what is usual for a language's own
+# texts, is rejected: it is in no known language. Of 5,000 labelled texts of all lengths none fell
+# below; of texts in a language left out of the training 96% did.
+LEAST_FAMILIAR = 0.6
 
 # A document that is less likely to be of good quality is rejected.
 LEAST_QUALITY_SCORE = 0.3
@@ -24,9 +26,9 @@ LEAST_QUALITY_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones among them teach."""
     model = language_id.fit_language_model(docs)
-    judged = language_id.identify_language(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select("doc.*")
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    judged = language_id.identify_language(texts, model, least_familiar=LEAST_FAMILIAR)
+    return judged.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starforge.llm import (
     bpe_codec,
     html_text,
@@ -173,6 +174,24 @@ def test_language_and_quality_are_learned(spark, data_dir):
     assert list(empty.predict(iter(["some text"]))) == [("und", 0.0)]
 
 
+def test_pipeline_drops_texts_in_no_learned_language(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text", "lang")
+    spanish = F.coalesce(F.col("lang") == "es", F.lit(False))
+    taught = documents.where(~spanish & F.col("lang").isNotNull())
+    unlearned = [  # made-up texts
+        "Вчера вечером в городе прошёл сильный дождь, и многие улицы оказались под водой.",
+        "昨天晚上城里下了大雨，许多街道被水淹没。居民们说，多年来从未见过这样的情况。",
+        "Χθες το βράδυ στην πόλη έβρεξε δυνατά.",
+    ]
+    short = ["It rained all day.", "Thank you for your help.", "Es regnet in der Stadt.", "Il pleut dans la ville."]
+    made = spark.createDataFrame([(t, None) for t in unlearned + short], "text string, lang string")
+    left_out = documents.where(spanish).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, taught.union(made).union(left_out), "").cache()
+    assert {r.text for r in kept.where("lang is null").collect()}.intersection(unlearned + short) == set(short)
+    assert kept.where("lang is not null").count() >= 0.99 * taught.where("text rlike '[a-z]'").count()
+    assert kept.where("lang is null").count() - len(short) <= 0.05 * left_out.count()
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>if (a<b) x("</p>")</script></head><body>
     <header><h1>Site</h1></header><nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav>
