@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import batched, compress, pairwise
 from pathlib import Path
 
@@ -35,6 +36,11 @@ BLOCK_CHARS = 1 << 20
 # How a byte-level vocabulary splits text before merging, as public tokenizers of this kind do.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken fails on white space of about a million characters in a row. Words that hold so much of
+# it are encoded by the tokenizers library, which is slower and has no such limit.
+LONG_SPACE = 100_000
+
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 _UNSAFE = re.compile(r"\s (?:\s|\Z)|\0")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -105,6 +111,7 @@ class ByteLevelBPE:
     """A byte-level BPE vocabulary whose ids follow its merge order."""
 
     def __init__(self, data: bytes):
+        self.data = data
         spec = json.loads(data)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         # Vocabulary files write each byte as a printable character: those that are printable
@@ -124,7 +131,16 @@ class ByteLevelBPE:
         self.leads_word[[number for token, number in ranks.items() if token[:1] == b" "]] = True
         self.words = WordStore(self.encode_words)
 
+    @cached_property
+    def unlimited(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.data.decode())
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def ids(self, text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return self.unlimited.encode(text, add_special_tokens=False).ids
         return self.coder.encode(text, allowed_special="all")
 
     def encode_words(self, words: Sequence[str]) -> list[bytes]:

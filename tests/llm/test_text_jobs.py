@@ -94,6 +94,16 @@ def test_token_counts_equal_the_tokenizers(spark, documents):
     )
 
 
+def test_white_space_runs_of_over_a_million_characters_are_encoded():
+    with open(tokenizer_path("byte_bpe_50k.json"), "rb") as file:
+        vocabulary = ByteLevelBPE(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    odd = ["the house" + " " * 1_200_000 + "of stone", "\n" * 1_200_000, "a" + "\t \n" * 400_000 + " b<|endoftext|>"]
+    for text, packed in zip(odd, vocabulary.encode(odd), strict=True):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+
+
 @pytest.mark.parametrize("part_chars", [150, 32_768])
 def test_codec_equals_the_tokenizer_wherever_texts_are_cut(spark, documents, part_chars):
     vocabulary = SharedVocabulary(spark, tokenizer_path("word_bpe_49k.json"), WordEndBPE)
