@@ -1,7 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 Page parts whose element, role, class or id says that they aren't the article (menus, forms,
-adverts, comments and the like) are left out. The rest is cut into blocks at block-level tags.
+adverts, comments and the like) are left out. A name or a form only does so where the article
+isn't inside: "has-sidebar" may stand on what wraps the whole page. The rest is cut into blocks at block-level tags.
 The first pass judges each block alone: many links make it boilerplate, a fair length and
 enough stop words make it article text. Short blocks stay undecided; in the second pass they
 take the label of the nearest decided block, so a short paragraph stays with its article.
@@ -38,10 +39,14 @@ STOP_SHARE = 0.12
 VERY_LONG_CHARS = 200
 FEW_STOP_SHARE = 0.02
 
+# A marked part or form with more than this share of the page's text outside links holds the
+# article, if no article element elsewhere does.
+ARTICLE_SHARE = 2 / 3
+
 # Elements whose content is never article text.
 DROPPED = frozenset(
     """
-    head title nav aside footer form button select option textarea input label dialog menu
+    head title nav aside footer button select option textarea input label dialog menu
     noscript template iframe object canvas svg math audio video
     """.split()
 )
@@ -80,11 +85,24 @@ _WORD = re.compile(r"[^\W\d_]+")
 _NAME_PART = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Part:
+    """A marked element or form, which may turn out to hold the article."""
+
+    parent: int
+    in_article: bool
+    has_main: bool = False
+    chars: int = 0  # of text that isn't boilerplate
+    articles: int = 0  # those of them in article elements that begin inside
+
+
 @dataclass
 class Block:
+    part: int = -1  # the innermost marked part around it
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_article: bool = False
+    own_article: bool = False  # no marked part lies between it and its article element
 
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
@@ -92,52 +110,96 @@ class Block:
 
 def _is_marked(attributes: str) -> bool:
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
-    return not MARKED.isdisjoint(_NAME_PART.findall(names.lower())) or bool(_HIDDEN.search(attributes))
+    return not MARKED.isdisjoint(_NAME_PART.findall(names.lower()))
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page outside all parts that aren't the article."""
-    block, opened, linked, articles = Block(), [], False, 0
+def blocks(html: str) -> tuple[list[Block], list[Part]]:
+    """The blocks of a page outside elements that never hold an article, and its marked parts."""
+    found, marked = [], []
+    opened = []  # (tag, whether it hides what is inside, marked part and article around it)
     dropped = 0  # how many open elements hide what is inside
-    at = 0
+    part = -1
+    article = None  # the marked part around the innermost article element
+    linked, at = False, 0
+    block = Block()
     for token in _TOKEN.finditer(html):
         if not dropped and token.start() > at:
             block.parts.append(html[at : token.start()])
             block.linked += (token.start() - at) * linked
-            block.in_article |= articles > 0
+            block.in_article |= article is not None
+            block.own_article |= article == part
         at = token.end()
         if not (tag := token["tag"]):
             continue
         tag = tag.lower()
         if tag not in INLINE:
             if block.parts:
-                yield block
-            block = Block()
-        if tag in VOID:
-            continue
+                found.append(block)
         if tag == "a":
             linked = not token["end"]
         elif tag in UNCLOSED:
             linked = False
-        light = tag in UNCLOSED or tag in INLINE
-        if light and not dropped and not token["end"] and not _is_marked(token["attributes"]):
-            continue
-        if not token["end"]:
-            hides = tag in DROPPED or (tag == "header" and not articles)
-            hides = hides or (tag not in ("html", "body", "article", "main") and _is_marked(token["attributes"]))
-            opened.append((tag, hides))
-            dropped += hides
-            articles += tag in ("article", "main")
-        elif any(name == tag for name, _ in opened):
+        attributes = token["attributes"]
+        if tag in VOID:
+            pass
+        elif not token["end"]:
+            inline = tag in INLINE
+            named = tag not in ("html", "body") and _is_marked(attributes)
+            is_article = tag in ("article", "main")
+            hides = tag in DROPPED or (tag == "header" and article is None) or (inline and named)
+            hides = hides or (tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes)))
+            if not inline or dropped or hides:
+                opened.append((tag, hides, part, article))
+                dropped += hides
+            if not dropped and not inline and not is_article and (named or tag == "form"):
+                marked.append(Part(part, article is not None))
+                part = len(marked) - 1
+            elif not dropped and is_article:
+                article = -2 if named and part >= 0 else part
+                around = part if tag == "main" else -1
+                while around >= 0:
+                    marked[around].has_main = True
+                    around = marked[around].parent
+        elif any(name == tag for name, *_ in opened):
             while opened:
-                name, hides = opened.pop()
+                name, hides, part, article = opened.pop()
                 dropped -= hides
-                articles -= name in ("article", "main")
                 if name == tag:
                     break
+        if tag not in INLINE:
+            block = Block(part)
     if not dropped:
         block.parts.append(html[at:])
-        yield block
+        block.in_article |= article is not None
+        block.own_article |= article == part
+        found.append(block)
+    return found, marked
+
+
+def _shown(page: list[tuple[Block, str, bool | None]], marked: list[Part]) -> set[int]:
+    """The marked parts that hold the article, and -1 for what is outside all of them."""
+    total = articles = 0
+    own = [0] * len(marked)  # characters in article elements and in no further marked part
+    for block, text, label in page:
+        if label is not False:
+            total += len(text)
+            inside = len(text) * block.own_article
+            part = block.part
+            if part < 0:
+                articles += inside
+            else:
+                own[part] += inside
+            while part >= 0:
+                marked[part].chars += len(text)
+                marked[part].articles += inside
+                part = marked[part].parent
+    shown = {-1}
+    for i, part in enumerate(marked):
+        most = part.chars > ARTICLE_SHARE * total and (part.in_article or not articles)
+        if part.parent in shown and (part.has_main or part.articles > articles or most):
+            shown.add(i)
+            articles += own[i]
+    return shown
 
 
 def _verdict(block: Block, text: str) -> bool | None:
@@ -155,11 +217,12 @@ def _verdict(block: Block, text: str) -> bool | None:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by spaces, with single spaces inside."""
-    texts, labels = [], []
-    for block in blocks(html):
-        if text := block.text():
-            texts.append(text)
-            labels.append(_verdict(block, text))
+    found, marked = blocks(html)
+    page = [(block, text, _verdict(block, text)) for block in found if (text := block.text())]
+    if marked:
+        shown = _shown(page, marked)
+        page = [x for x in page if x[0].part in shown]
+    texts, labels = [x[1] for x in page], [x[2] for x in page]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
     for i, label in enumerate(labels):
