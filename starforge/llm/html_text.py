@@ -11,7 +11,7 @@ take the label of the nearest decided block, so a short paragraph stays with its
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -61,6 +61,27 @@ INLINE = frozenset(
 )
 # Elements that pages often leave unclosed.
 UNCLOSED = frozenset("p li td tr th dt dd".split())
+# Elements that a page's head may hold; any other one ends it.
+IN_HEAD = frozenset("html head title base link meta noscript template basefont bgsound noframes".split())
+# Elements that end an open paragraph when they begin, and those beyond which they don't.
+ENDS_P = frozenset(
+    """
+    address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p plaintext
+    pre search section summary table ul xmp
+    """.split()
+)
+P_SCOPE = frozenset("applet button caption html marquee object table td template th".split())
+# What else an element ends when it begins: items and cells whose end tag was left out.
+_GROUPS = frozenset("tbody thead tfoot".split())
+_CELLS = frozenset("td th".split())
+ENDS = {
+    "li": frozenset(["li"]),
+    **dict.fromkeys(("dt", "dd"), frozenset(["dt", "dd"])),
+    **dict.fromkeys(_CELLS, _CELLS),
+    "tr": _CELLS | {"tr"},
+    **dict.fromkeys(_GROUPS, _CELLS | _GROUPS | {"tr"}),
+}
 # Words in a class, id or role that mark a part as not being the article.
 MARKED = frozenset(
     """
@@ -113,16 +134,52 @@ def _is_marked(attributes: str) -> bool:
     return not MARKED.isdisjoint(_NAME_PART.findall(names.lower()))
 
 
+def _still_open(opened: list[tuple], names: Counter, tag: str) -> int:
+    """How many open elements are left when ``tag`` begins, by HTML's rules for missing end tags."""
+    left = len(opened)
+    if names["head"] and (tag == "body" or (opened[-1][0] == "head" and tag not in IN_HEAD)):
+        return next(i for i, x in enumerate(opened) if x[0] == "head")
+    if names["p"] and tag in ENDS_P:
+        for i in range(left - 1, -1, -1):
+            if opened[i][0] == "p":
+                left = i
+                break
+            if opened[i][0] in P_SCOPE:
+                break
+    ended = ENDS.get(tag, ())
+    if any(names[x] for x in ended):
+        in_table = tag not in ("li", "dt", "dd")
+        for i in range(left - 1, -1, -1):
+            name = opened[i][0]
+            if name in ended:
+                left = i
+            elif name == "table" if in_table else name not in INLINE and name not in ("address", "div", "p"):
+                break
+    return left
+
+
 def blocks(html: str) -> tuple[list[Block], list[Part]]:
     """The blocks of a page outside elements that never hold an article, and its marked parts."""
     found, marked = [], []
+    names: Counter = Counter()  # of open elements
     opened = []  # (tag, whether it hides what is inside, marked part and article around it)
     dropped = 0  # how many open elements hide what is inside
     part = -1
     article = None  # the marked part around the innermost article element
     linked, at = False, 0
     block = Block()
+
+    def close(left: int) -> None:
+        nonlocal dropped, part, article
+        while len(opened) > left:
+            name, hides, part, article = opened.pop()
+            names[name] -= 1
+            dropped -= hides
+
     for token in _TOKEN.finditer(html):
+        if names["head"] and opened[-1][0] == "head" and html[at : token.start()].strip():
+            close(len(opened) - 1)
+            block = Block(part)
         if not dropped and token.start() > at:
             block.parts.append(html[at : token.start()])
             block.linked += (token.start() - at) * linked
@@ -140,6 +197,8 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
         elif tag in UNCLOSED:
             linked = False
         attributes = token["attributes"]
+        if not token["end"]:
+            close(_still_open(opened, names, tag))
         if tag in VOID:
             pass
         elif not token["end"]:
@@ -150,6 +209,7 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
             hides = hides or (tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes)))
             if not inline or dropped or hides:
                 opened.append((tag, hides, part, article))
+                names[tag] += 1
                 dropped += hides
             if not dropped and not inline and not is_article and (named or tag == "form"):
                 marked.append(Part(part, article is not None))
@@ -160,14 +220,12 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
                 while around >= 0:
                     marked[around].has_main = True
                     around = marked[around].parent
-        elif any(name == tag for name, *_ in opened):
-            while opened:
-                name, hides, part, article = opened.pop()
-                dropped -= hides
-                if name == tag:
-                    break
+        elif names[tag]:
+            close(next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag))
         if tag not in INLINE:
             block = Block(part)
+    if names["head"] and opened[-1][0] == "head":
+        close(len(opened) - 1)
     if not dropped:
         block.parts.append(html[at:])
         block.in_article |= article is not None

@@ -23,3 +23,20 @@ def test_comments_in_article_elements_stay_hidden():
     page = f'<article><p>{STORY}</p></article><div id="comments"><ol>{remarks}</ol></div>'
     assert main_text(page) == STORY
     assert main_text(f'<div class="has-sidebar">{page}</div>') == STORY
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>T</title><meta charset=utf-8><body><p>{STORY}<p>{SECOND}",
+        f"<head><title>T</title><div><p>{STORY}</p><p>{SECOND}</p></div>",
+        f"<head><title>T</title>{STORY}<p>{SECOND}",
+        f'<div><p class="ad">Buy now!<p>{STORY}<p hidden>Later<div>{SECOND}</div></div>',
+        f'<div><p><span class="ad">Buy now!<p>{STORY}<p>{SECOND}</div>',
+        f'<ul><li class="promo">Buy <ul><li>this<li>that</ul> now!<li>{STORY}<li>{SECOND}</ul>',
+        f'<table><tr class="ad"><td>Buy<td>now!<tr><td class="ad">Buy<td>{STORY}<tr><td>{SECOND}</table>',
+        f'<dl><dt class="ad">Buy<dd>{STORY}<dt hidden>Later<dd>{SECOND}</dl>',
+    ],
+)
+def test_hidden_elements_without_end_tag_hide_only_themselves(page):
+    assert main_text(page) == f"{STORY} {SECOND}"
