@@ -4,7 +4,8 @@ Page parts whose element, role, class or id says that they aren't the article (m
 adverts, comments and the like) are left out. A name or a form only does so where the article
 isn't inside: "has-sidebar" may stand on what wraps the whole page. The rest is cut into blocks at block-level tags.
 The first pass judges each block alone: many links make it boilerplate, a fair length and
-enough stop words make it article text. Short blocks stay undecided; in the second pass they
+enough stop words make it article text. On pages in languages whose stop words aren't known, a
+fair length without many links is enough. Short blocks stay undecided; in the second pass they
 take the label of the nearest decided block, so a short paragraph stays with its article.
 """
 
@@ -39,6 +40,10 @@ STOP_SHARE = 0.12
 VERY_LONG_CHARS = 200
 FEW_STOP_SHARE = 0.02
 
+# The stop words tell nothing about a page where blocks that have them hold a smaller share of the
+# text in blocks of a fair length: it is in another language.
+KNOWN_SHARE = 0.2
+
 # A marked part or form with more than this share of the page's text outside links holds the
 # article, if no article element elsewhere does.
 ARTICLE_SHARE = 2 / 3
@@ -113,7 +118,7 @@ class Part:
     parent: int
     in_article: bool
     has_main: bool = False
-    chars: int = 0  # of text that isn't boilerplate
+    chars: int = 0  # of text outside links
     articles: int = 0  # those of them in article elements that begin inside
 
 
@@ -128,6 +133,9 @@ class Block:
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
 
+    def is_linked(self) -> bool:
+        return self.linked > LINK_SHARE * sum(map(len, self.parts))
+
 
 def _is_marked(attributes: str) -> bool:
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
@@ -234,12 +242,12 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
     return found, marked
 
 
-def _shown(page: list[tuple[Block, str, bool | None]], marked: list[Part]) -> set[int]:
+def _shown(page: list[tuple[Block, str]], marked: list[Part]) -> set[int]:
     """The marked parts that hold the article, and -1 for what is outside all of them."""
     total = articles = 0
     own = [0] * len(marked)  # characters in article elements and in no further marked part
-    for block, text, label in page:
-        if label is not False:
+    for block, text in page:
+        if not block.is_linked():
             total += len(text)
             inside = len(text) * block.own_article
             part = block.part
@@ -260,27 +268,37 @@ def _shown(page: list[tuple[Block, str, bool | None]], marked: list[Part]) -> se
     return shown
 
 
-def _verdict(block: Block, text: str) -> bool | None:
-    """Whether a block is article text by itself; None if it can't be told."""
-    if block.linked > LINK_SHARE * sum(map(len, block.parts)):
-        return False
+def _stop_share(text: str) -> float:
     words = _WORD.findall(text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if len(text) >= LONG_CHARS and share >= STOP_SHARE:
-        return True
-    if len(text) >= VERY_LONG_CHARS and share < FEW_STOP_SHARE and not block.in_article:
-        return False
-    return None
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _verdicts(page: list[tuple[Block, str]]) -> list[bool | None]:
+    """Whether each block is article text by itself; None if it can't be told."""
+    shares = [None if block.is_linked() else _stop_share(text) for block, text in page]
+    fair = [(len(text), share) for (_, text), share in zip(page, shares) if share is not None and len(text) >= LONG_CHARS]
+    known = sum(n for n, share in fair if share >= STOP_SHARE) >= KNOWN_SHARE * sum(n for n, _ in fair)
+    labels: list[bool | None] = []
+    for (block, text), share in zip(page, shares):
+        if share is None:
+            labels.append(False)
+        elif len(text) >= LONG_CHARS and (share >= STOP_SHARE or not known):
+            labels.append(True)
+        elif len(text) >= VERY_LONG_CHARS and share < FEW_STOP_SHARE and not block.in_article:
+            labels.append(False)
+        else:
+            labels.append(None)
+    return labels
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by spaces, with single spaces inside."""
     found, marked = blocks(html)
-    page = [(block, text, _verdict(block, text)) for block in found if (text := block.text())]
+    page = [(block, text) for block in found if (text := block.text())]
     if marked:
         shown = _shown(page, marked)
         page = [x for x in page if x[0].part in shown]
-    texts, labels = [x[1] for x in page], [x[2] for x in page]
+    texts, labels = [text for _, text in page], _verdicts(page)
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
     for i, label in enumerate(labels):

@@ -40,3 +40,22 @@ def test_comments_in_article_elements_stay_hidden():
 )
 def test_hidden_elements_without_end_tag_hide_only_themselves(page):
     assert main_text(page) == f"{STORY} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        "Вчера вечером в городе прошёл сильный дождь, и многие улицы оказались под водой. " * 4,
+        "Wczoraj wieczorem w mieście padał silny deszcz i wiele ulic znalazło się pod wodą. " * 4,
+        "昨天晚上城里下了大雨，许多街道被水淹没。居民们说，多年来从未见过这样的情况。" * 8,
+    ],
+)
+def test_articles_in_languages_without_known_stop_words_are_kept(story):
+    story = story.strip()
+    links = "".join(f'<li><a href="/{i}">{story[:40]}</a>' for i in range(9))
+    page = f"<body><ul>{links}</ul><div><h1>1</h1><p>{story}</p><p>{story}</p></div><ul>{links}</ul><p>{STORY}</p></body>"
+    assert main_text(page) == f"1 {story} {story} {STORY}"
+
+
+def test_long_blocks_without_stop_words_stay_out_of_articles_that_have_them():
+    assert main_text(f"<p>{STORY}</p><p>{SECOND}</p><div>{'Price 12 EUR, size 7. ' * 12}</div>") == f"{STORY} {SECOND}"
