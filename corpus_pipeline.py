@@ -44,10 +44,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in sequences of at most 1024 tokens."""
+    """The token ids of all documents in pieces, with their places in sequences of at most 1024 tokens."""
     vocabulary = SharedVocabulary(spark, tokenizer_path("byte_bpe_50k.json"), ByteLevelBPE)
     pieces = packing.token_pieces(docs.select("doc_id", "text"), vocabulary, limit=1024, end_id=2)
-    return packing.pack_best_fit(pieces.drop("ids"), max_tokens=1024)
+    return packing.pack_best_fit(pieces, max_tokens=1024)
 
 
 STAGES = [

@@ -85,6 +85,17 @@ def test_packing_keeps_every_token_within_all_capacities(spark, documents):
                 assert sum(n * n for _, n in sequence) <= 9_000
 
 
+def test_pipeline_sequences_hold_their_tokens(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    found = defaultdict(list)
+    rows = spark.createDataFrame(list(enumerate(t or "" for t in texts())), "doc_id bigint, text string")
+    for r in corpus_pipeline.pack_sequences(spark, rows, "").collect():
+        found[r.doc_id].append((r.start, list(struct.unpack(f"<{r.length}I", r.ids))))
+    for key, text in enumerate(texts()):
+        ids = [i for _, piece in sorted(found[key]) for i in piece]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_token_counts_equal_the_tokenizers(spark, documents):
     vocabulary = SharedVocabulary(spark, tokenizer_path("byte_bpe_50k.json"), ByteLevelBPE)
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
