@@ -12,6 +12,8 @@ query, so neither side is ever held whole.
 
 from __future__ import annotations
 
+from math import sumprod
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +32,7 @@ SEGMENTS = (4, 16)
 QUERIES_AT_ONCE = 64
 CANDIDATES_AT_ONCE = 4_096
 
-# Larger whole components are cut to this size, so that scores fit 64 bits.
+# Scores of vectors with larger whole components may not fit 64 bits and are summed without limit.
 LARGEST = 1 << 26
 
 
@@ -81,15 +83,57 @@ def top_k(
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 3
 
 
-def _matrix(table: pa.Table, name: str, width: int) -> np.ndarray:
+def top_k_wide(
+    queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The same as ``top_k`` for whole numbers of any size, given as floating-point numbers.
+
+    Rounded scores and their largest error leave few candidates, whose scores are then summed as
+    Python's integers.
+    """
+    out = []
+    with np.errstate(all="ignore"):  # where rounded numbers overflow, nothing is left out
+        length = np.linalg.norm(vectors, axis=1)
+        for i, query in enumerate(queries):
+            rounded = vectors @ query
+            error = 1e-15 * (4 + len(query)) * np.linalg.norm(query) * length
+            other = rows != query_rows[i]
+            low = (rounded - error)[other]
+            least = np.partition(low, -k)[-k] if len(low) > k else -np.inf
+            whole = list(map(int, query))
+            left = np.flatnonzero(other & ~(rounded + error < least))
+            scores = sorted((-sumprod(whole, list(map(int, vectors[v]))), int(v)) for v in left)
+            out += [(i, v, -score) for score, v in scores[:k]]
+    q, v, score = zip(*out) if out else ((), (), ())
+    return np.array(q, np.int64), np.array(v, np.int64), list(score)
+
+
+def _beyond(score: int, kept: int) -> bytes:
+    """Sorts scores by what ``kept``, the nearest 64-bit integer, leaves of them."""
+    if score == kept:
+        return b"\1"
+    size = (abs(score - kept).bit_length() + 7) // 8
+    found = size.to_bytes(4) + abs(score - kept).to_bytes(size)
+    return b"\2" + found if score > kept else b"\0" + bytes(255 - x for x in found)
+
+
+def _matrix(table: pa.Table, name: str, width: int, kind: type = np.int64) -> np.ndarray:
     """The vectors of a column as rows; shorter ones end in zeros."""
     lists = table.column(name).combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(lists), width), np.int64)
+    out = np.zeros((len(lists), width), kind)
     out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
+def _wide_matrix(table: pa.Table, width: int) -> np.ndarray:
+    """All vectors as whole floating-point numbers, from ``wide`` where they have it."""
+    out = _matrix(table, "vector", width, np.float64)
+    has = table.column("wide").is_valid().to_numpy()
+    out[has] = np.floor(_matrix(table.filter(pa.array(has)), "wide", width, np.float64))
+    return out
+
+
 def search_top_k(
     vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -98,22 +142,26 @@ def search_top_k(
     Components count as whole numbers, floor(``scale`` * x). Queries are the rows for which
     ``is_query`` holds; all rows but the query's own are candidates, and smaller ids win ties.
     Vectors that are NULL or hold a NULL, infinite or NaN component take no part; shorter ones
-    count as ending in zeros. Rows that repeat an id are vectors of their own. A table with
+    count as ending in zeros. Ranks follow the exact scores, however large; a score that no 64-bit
+    integer can hold is given as the nearest one. Rows that repeat an id are vectors of their own. A table with
     fewer other rows gives fewer ranks.
     """
     value = F.col(vector_column)
-    sound = value.isNotNull() & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = value.isNotNull() & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < float("inf")))
 
     def whole(x: Column) -> Column:
         scaled = F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(float(LARGEST))), F.lit(-float(LARGEST))))
         return scaled.cast("int")
 
+    is_wide = F.exists(value, lambda x: F.abs(x.cast("double") * scale) > float(LARGEST))
+
     usable = stored(
         vectors.where(F.coalesce(sound, F.lit(False))).select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_column).alias("id"),
             F.coalesce(is_query, F.lit(False)).alias("is_query"),
             F.transform(value, whole).alias("vector"),
+            F.when(is_wide, F.transform(value, lambda x: x.cast("double") * scale)).alias("wide"),
         ),
         "vectors",
     )
@@ -128,32 +176,37 @@ def search_top_k(
     queries = usable.where("is_query").select(
         F.pmod(draw, F.lit(lines)).cast("int").alias("line"),
         F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"),
-        "row", "id", "vector",
+        "row", "id", "vector", "wide",
     )
     candidates = usable.select(
         F.explode(F.sequence(F.lit(0), F.lit(lines - 1))).alias("line"),
         F.pmod(draw, F.lit(columns)).cast("int").alias("column"),
-        "row", "id", "vector",
+        "row", "id", "vector", "wide",
     )
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by([("id", "ascending"), ("row", "ascending")])
-        rows = asked.column("row").to_numpy()
-        q, v, score = top_k(
-            _matrix(asked, "vector", width), rows, _matrix(held, "vector", width), held.column("row").to_numpy(), k
-        )
+        rows, held_rows = asked.column("row").to_numpy(), held.column("row").to_numpy()
+        if asked.column("wide").null_count < len(asked) or held.column("wide").null_count < len(held):
+            q, v, exact = top_k_wide(_wide_matrix(asked, width), rows, _wide_matrix(held, width), held_rows, k)
+            score = np.array([min(max(x, -(1 << 63)), (1 << 63) - 1) for x in exact], np.int64)
+            beyond = list(map(_beyond, exact, score.tolist()))
+        else:
+            q, v, score = top_k(_matrix(asked, "vector", width), rows, _matrix(held, "vector", width), held_rows, k)
+            beyond = [b"\1"] * len(q)
         return pa.table({
             "row": pa.array(rows[q]), "query_id": asked.column("id").take(pa.array(q)),
             "vec_id": held.column("id").take(pa.array(v)), "score": pa.array(score), "other": held.column("row").take(pa.array(v)),
+            "beyond": pa.array(beyond, pa.binary()),
         })
 
     kind = usable.schema["id"].dataType.simpleString()
     found = (
         queries.groupBy("line", "column")
         .cogroup(candidates.groupBy("line", "column"))
-        .applyInArrow(meet, f"row bigint, query_id {kind}, vec_id {kind}, score bigint, other bigint")
+        .applyInArrow(meet, f"row bigint, query_id {kind}, vec_id {kind}, score bigint, other bigint, beyond binary")
     )
-    best = Window.partitionBy("row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "other")
+    best = Window.partitionBy("row").orderBy(F.desc("score"), F.desc("beyond"), F.asc_nulls_last("vec_id"), "other")
     return (
         found.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)

@@ -165,6 +165,20 @@ def test_search_equals_brute_force_with_ties_and_unsound_vectors(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_search_ranks_large_components_by_exact_scores(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=6) * 10.0 ** rng.integers(0, 14)]) for i in range(200)]
+    rows += [(200, [1e6, 0.0]), (201, [2e6, 1.0]), (202, [3e6, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = vector_search.search_top_k(frame, F.col("vec_id") % 20 == 0, k=5).collect()
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    want = set()
+    for query in range(0, 203, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
+        want |= {(query, r, i, max(-(2**63), min(2**63 - 1, -s))) for r, (s, i) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_quality_rules_count_like_python(spark, documents):
     out = quality_rules.judge_quality(documents.select("doc_id", "text", "kept"))
     want = Counter()
