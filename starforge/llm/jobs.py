@@ -13,11 +13,14 @@ from starforge.llm import (
     html_text,
     language_id,
     packing,
+    phrases,
     quality_model,
     quality_rules,
+    repeated_passages,
     sharding,
     simhash,
     token_counts,
+    vector_codes,
     vector_search,
 )
 from starforge.llm.tokenizer_files import ByteLevelBPE, SharedVocabulary, WordEndBPE, tokenizer_path
@@ -121,3 +124,21 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def language_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_collocations(_table(spark, source_dir, "documents").select("lang", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of every document without passages of 20 words or more that occur earlier."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeats(documents, words=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as 16 bytes, with what that costs in accuracy."""
+    return vector_codes.compress_vectors(_table(spark, source_dir, "embeddings"), parts=16, entries=64, rounds=2)
