@@ -139,7 +139,7 @@ def _unpack(data: bytes, *types: str) -> list[np.ndarray]:
 
 
 def find_repeats(texts: DataFrame, words: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """(document, starts) of every stretch of ``words`` words that also starts earlier.
+    """(document, starts) of all stretches of ``words`` words that also start earlier.
 
     ``texts`` has the columns ``document`` (a number that orders the documents) and ``text``.
     """
@@ -187,14 +187,23 @@ def find_repeats(texts: DataFrame, words: int, group_suffixes: int = GROUP_SUFFI
         known = [_unpack(b, "i8", "u4") for b in table["again"].to_pylist()]
         document = np.concatenate([shared.document[later], *(k[0] for k in known)])
         start = np.concatenate([shared.start[later], *(k[1] for k in known)])
-        order = np.lexsort((start, document))
-        document, start = document[order], start[order].astype(np.int32)
-        begins = np.flatnonzero(np.diff(document, prepend=document[:1] - 1)) if len(document) else np.zeros(0, int)
-        starts = pa.ListArray.from_arrays(pa.array([*begins, len(document)], pa.int32()), pa.array(start))
-        return pa.table({"document": document[begins], "starts": starts})
+        owner = (mixed(document.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        order = np.lexsort((document, owner))
+        owners, begins = np.unique(owner[order], return_index=True)
+        found = [_pack(document[which], start[which]) for which in np.split(order, begins[1:]) if len(which)]
+        return pa.table({"owner": owners, "found": pa.array(found, pa.binary())})
+
+    def by_document(table: pa.Table) -> pa.Table:
+        found = [_unpack(b, "i8", "u4") for b in table["found"].to_pylist()]
+        document, start = map(np.concatenate, zip(*found))
+        order = np.argsort(document, kind="stable")
+        documents, begins = np.unique(document[order], return_index=True)
+        offsets = pa.array([*begins, len(document)], pa.int32())
+        return pa.table({"document": documents, "starts": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int32)))})
 
     dealt = texts.mapInArrow(deal, "group int, leaves binary, again binary")
-    return dealt.groupBy("group").applyInArrow(grow, "document bigint, starts array<int>")
+    found = dealt.groupBy("group").applyInArrow(grow, "owner int, found binary")
+    return found.groupBy("owner").applyInArrow(by_document, "document bigint, starts array<int>")
 
 
 def drop_repeats(
@@ -215,9 +224,7 @@ def drop_repeats(
     others = [c for c in documents.columns if c != text_column]
     number = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column).bitwiseOR(F.lit(-(2**63))))
     text = F.coalesce(text_column, F.lit(""))
-    repeats = find_repeats(documents.select(number.alias("document"), text.alias("text")), words, group_suffixes)
-    # A document's starts are at most as many as its words.
-    starts = repeats.groupBy("document").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = find_repeats(documents.select(number.alias("document"), text.alias("text")), words, group_suffixes)
     rows = documents.select(F.struct(F.lit(0), *others).alias("row"), number.alias("document"), text.alias("text"))
     joined = rows.join(starts, "document", "left").select("row", "text", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
 
