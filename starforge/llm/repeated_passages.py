@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.frames import shuffle_partitions, without
+from starforge.llm.frames import from_text, shuffle_partitions, without
 from starforge.llm.word_blocks import WordBlock, blocks, mixed, sequence_codes
 
 # Words of a beginning by which suffixes are dealt, and the bits that tell beginnings apart.
@@ -226,11 +226,20 @@ def drop_repeats(
     text = F.coalesce(text_column, F.lit(""))
     starts = find_repeats(documents.select(number.alias("document"), text.alias("text")), words, group_suffixes)
     rows = documents.select(F.struct(F.lit(0), *others).alias("row"), number.alias("document"), text.alias("text"))
-    joined = rows.join(starts, "document", "left").select("row", "text", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
+
+    def compress(texts: Iterator[str]) -> Iterator[tuple]:
+        coder = zstandard.ZstdCompressor(level=1)
+        return ((coder.compress(t.encode()),) for t in texts)
+
+    # Texts are compressed for their only shuffle, which moves more than all else otherwise.
+    packed = from_text(rows, "text", "packed binary", compress)
+    joined = packed.join(starts, "document", "left").select("row", "packed", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in blocks(batch, 1):
+            plain = pa.array([coder.decompress(b) for b in batch.column(1).to_pylist()], pa.binary()).cast(pa.string())
+            for part in blocks(batch.set_column(1, "text", plain), 1):
                 kept, count, removed = _without_stretches(WordBlock(part.column(1)), part.num_rows, part.column(2), words)
                 yield pa.RecordBatch.from_arrays([part.column(0), kept, count, removed], ["row", "kept", "n_words", "n_removed"])
 
