@@ -13,12 +13,14 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -44,6 +46,16 @@ _LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 _UNSAFE = re.compile(r"\s (?:\s|\Z)|\0")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
+# Stands for a word's end. No text in UTF-8 has this byte.
+WORD_END = b"\xff"
+
+# Scripts whose letters, digits and small letters are the same in all recent Unicode versions: Latin,
+# Greek, Cyrillic, Hebrew, Arabic, punctuation, Japanese, Chinese and Korean.
+_COMMON = re.compile("[\x01-\u0557\u0590-\u085f\u2010-\u205e\u3040-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
+
+# How a vocabulary with word ends splits text before merging.
+_WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
 _loaded: dict[str, object] = {}
 
 
@@ -107,6 +119,16 @@ def _cut(ids: np.ndarray, at: np.ndarray, skip: int = 0) -> list[bytes]:
     return [data[a + 4 * skip : b] for a, b in pairwise(ends)]
 
 
+def shown_bytes() -> dict[str, int]:
+    """How vocabulary files write each byte as a printable character.
+
+    Those that are printable stand for themselves, the others follow in order from code point 256.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    shown = {chr(b): b for b in plain}
+    return shown | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+
+
 class ByteLevelBPE:
     """A byte-level BPE vocabulary whose ids follow its merge order."""
 
@@ -114,11 +136,7 @@ class ByteLevelBPE:
         self.data = data
         spec = json.loads(data)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        # Vocabulary files write each byte as a printable character: those that are printable
-        # as themselves, the others in order from code point 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        shown = {chr(b): b for b in plain}
-        shown |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+        shown = shown_bytes()
         ranks = {
             bytes(shown[c] for c in token): number
             for token, number in spec["model"]["vocab"].items()
@@ -163,25 +181,39 @@ class ByteLevelBPE:
 
 
 class WordEndBPE:
-    """A BPE vocabulary with word ends, whose normaliser and splitter drop white space."""
+    """A BPE vocabulary with word ends, whose normaliser and splitter drop white space.
+
+    Its ids follow the merge order once a word's end is a byte of its own, so that a faster coder
+    gives the same ids for words of common characters. The tokenizers library does all others.
+    """
 
     def __init__(self, data: bytes):
         self.tokenizer = Tokenizer.from_str(data.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.mark, self.mark_id = next(
-            (t["content"], t["id"]) for t in json.loads(data)["added_tokens"] if t["special"]
-        )
+        spec = json.loads(data)
+        shown, end = shown_bytes(), spec["model"]["end_of_word_suffix"]
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {}
+        for token, number in spec["model"]["vocab"].items():
+            if token not in special:
+                plain = token.removesuffix(end)
+                ranks[bytes(shown[c] for c in plain) + WORD_END * (plain != token)] = number
+        self.coder = tiktoken.Encoding("word_end", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
         self.words = WordStore(self.encode_words)
 
     def encoding(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def encode_words(self, words: Sequence[str]) -> list[bytes]:
-        """Plain words in one go, with a special token in front of each."""
-        plain = ["<|" not in w for w in words]
-        ids = np.array(self.encoding("".join(self.mark + w for w in compress(words, plain))).ids, "<u4")
-        many = iter(_cut(ids, np.flatnonzero(ids == self.mark_id), skip=1))
+        """Words with common characters only are normalised in one go."""
+        plain = [bool(_COMMON.fullmatch(w)) and "<|" not in w for w in words]
+        # A capital sigma becomes the same small one everywhere, unlike in Python's lower().
+        joined = unicodedata.normalize("NFC", "\0".join(compress(words, plain))).replace("Σ", "σ").lower()
+        split = list(map(_WORD_PARTS.findall, joined.split("\0")))
+        code = self.coder._encode_single_piece
+        ids = {part: pack_ids(code(part.encode() + WORD_END)) for part in set().union(*split)}
+        many = (b"".join(map(ids.__getitem__, parts)) for parts in split)
         return [next(many) if p else pack_ids(self.encoding(w).ids) for w, p in zip(words, plain, strict=True)]
 
     def decode(self, packed: bytes) -> str:
