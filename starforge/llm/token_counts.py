@@ -2,7 +2,7 @@
 
 The distinct words of all texts are counted up and each is cut into pieces once. A document's
 tokens are then its word frequencies times those piece counts. The most frequent words are in
-most documents, so their counts (a table of fixed size) go to every task; all rarer words meet
+most documents, so their counts (a table of bounded size) go to every task; all rarer words meet
 their counts in a join, in which no single word weighs much.
 """
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from starforge.llm.frames import from_text, stored, without
 from starforge.llm.tokenizer_files import SharedVocabulary, blocks, space_led_words
 
-# Words whose counts every task gets, and their longest length.
-FREQUENT_WORDS = 100_000
-FREQUENT_CHARS = 40
+# Bytes of the frequent words whose counts every task gets, and of the longest one among them.
+FREQUENT_BYTES = 1_500_000
+LONGEST_BYTES = 10_000
 
 # Distinct words that a task gathers before it hands them on.
 GATHERED_WORDS = 300_000
@@ -62,6 +62,23 @@ def word_piece_counts(documents: DataFrame, vocabulary: SharedVocabulary, text_c
     )
 
 
+def frequent_words(counted: DataFrame, most_bytes: int = FREQUENT_BYTES) -> dict[str, int]:
+    """Piece counts of the words used most, of at most ``most_bytes`` bytes together.
+
+    Words of about equal use go in or stay out together, so that only those that go in leave their
+    tasks.
+    """
+    size = F.octet_length("word")
+    words = counted.where(size <= LONGEST_BYTES).withColumn("level", F.floor(16 * F.log2("uses")))
+    room, least = most_bytes, None
+    for row in words.groupBy("level").agg(F.sum(size).alias("bytes")).orderBy(F.desc("level")).collect():
+        room -= row.bytes
+        if room < 0:
+            break
+        least = row.level
+    return {} if least is None else {r.word: r.pieces for r in words.where(F.col("level") >= least).select("word", "pieces").collect()}
+
+
 def count_tokens(documents: DataFrame, vocabulary: SharedVocabulary, text_column: str = "text") -> DataFrame:
     """Every document with ``n_tokens`` and ``n_bytes`` (UTF-8) in place of its text.
 
@@ -70,8 +87,7 @@ def count_tokens(documents: DataFrame, vocabulary: SharedVocabulary, text_column
     replaced.
     """
     counted = stored(word_piece_counts(documents, vocabulary, text_column), "word-counts")
-    frequent = counted.where(F.length("word") <= FREQUENT_CHARS).orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
-    known = documents.sparkSession.sparkContext.broadcast({r.word: r.pieces for r in frequent.collect()})
+    known = documents.sparkSession.sparkContext.broadcast(frequent_words(counted))
 
     def look_up(texts: Iterator[str]) -> Iterator[tuple]:
         for text in texts:
