@@ -201,22 +201,32 @@ class WordEndBPE:
                 ranks[bytes(shown[c] for c in plain) + WORD_END * (plain != token)] = number
         self.coder = tiktoken.Encoding("word_end", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
         self.words = WordStore(self.encode_words)
+        self.tokens = None
+        if spec["decoder"] is None:
+            self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
     def encoding(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Words with common characters only are normalised in one go."""
-        plain = [bool(_COMMON.fullmatch(w)) and "<|" not in w for w in words]
+        everything = "".join(words)
+        if _COMMON.fullmatch(everything) and "<|" not in everything:
+            plain = [True] * len(words)
+        else:
+            plain = [bool(_COMMON.fullmatch(w)) and "<|" not in w for w in words]
         # A capital sigma becomes the same small one everywhere, unlike in Python's lower().
         joined = unicodedata.normalize("NFC", "\0".join(compress(words, plain))).replace("Σ", "σ").lower()
-        split = list(map(_WORD_PARTS.findall, joined.split("\0")))
+        split = [[w] if w.isalpha() else _WORD_PARTS.findall(w) for w in joined.split("\0")]
         code = self.coder._encode_single_piece
         ids = {part: pack_ids(code(part.encode() + WORD_END)) for part in set().union(*split)}
         many = (b"".join(map(ids.__getitem__, parts)) for parts in split)
         return [next(many) if p else pack_ids(self.encoding(w).ids) for w, p in zip(words, plain, strict=True)]
 
     def decode(self, packed: bytes) -> str:
+        """The text of packed ids. A vocabulary without a decoder puts a space between tokens."""
+        if self.tokens:
+            return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
         return self.tokenizer.decode(np.frombuffer(packed, "<u4").tolist(), skip_special_tokens=False)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:

@@ -12,6 +12,8 @@ def test_word_end_ids_equal_the_library_for_characters_of_all_scripts():
     characters = [chr(p) for p in points if chr(p) != " "]
     words = characters + [f"A{c}1{c}'s" for c in characters] + ["ΟΔΟΣ", "ὈΔΥΣΣΕΎΣ", "é", "İs", "<|endoftext|>x", "\0", "", "it's\n'll"]
     assert coder.encode_words(words) == [pack_ids(coder.encoding(w).ids) for w in words]
+    packed = b"".join(coder.encode_words(words))
+    assert coder.decode(packed) == coder.tokenizer.decode([*memoryview(packed).cast("I")], skip_special_tokens=False)
 
 
 def test_frequent_words_fit_the_table(spark):
