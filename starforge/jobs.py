@@ -18,7 +18,7 @@ from starforge.functions.buckets import age_group as age_band
 from starforge.functions.buckets import runtime_category as runtime_bucket
 from starforge.functions.buckets import women_led as women_led_flag
 from starforge.operators import approx
-from starforge.operators.impute import harmonise_by_first, marker_mode_impute, value_text
+from starforge.operators.impute import harmonise_by_first, marker_mode_impute
 from starforge.operators.keys import assign_identity
 from starforge.operators.quality import (
     foreign_key_orphans as orphans, primary_key_violations as pk_violations,
@@ -27,6 +27,8 @@ from starforge.operators.quality import (
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import load, reports, staging
+from starforge.plans import subscriptions as subs
+from starforge.plans.drift import fill_audit
 from starforge.plans.identity import member_identity_clusters as identity_clusters
 from starforge.plans.snapshot import not_null_violations as required_violations
 from starforge.plans.snapshot import snapshot_reconciliation as snapshot_gaps
@@ -136,14 +138,7 @@ def cleaning_statistics(spark, source_dir):
     s = read_sources(spark, source_dir)
     stage = staging_tables(s)
     _, fills = clean_dimensions(stage, REPORT_DATE)
-    rows = []
-    for table, values in fills.items():
-        for v in values:
-            filled = int(v.gaps) if v.value is not None else 0
-            rows.append((table, v.column, v.rule, value_text(v.value), filled))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, rule string, fill_value string, gaps_filled bigint"
-    )
+    return fill_audit(spark, fills)
 
 
 # Dimensions, fact, snapshot (stored) --------------------------------------------------
@@ -417,6 +412,25 @@ def film_rating_vs_popularity(spark, source_dir):
     )
 
 
+def member_film_history(spark, source_dir):
+    src = _src(spark, source_dir, "diary_entries", "watch_log")
+    return reports.member_film_history(src["diary_entries"], src["watch_log"])
+
+
+def member_retention_cohorts(spark, source_dir):
+    return reports.member_retention_cohorts(read_table(spark, source_dir, "diary_entries"))
+
+
+def viewing_plan_in_force(spark, source_dir):
+    src = _src(spark, source_dir, "diary_entries", "subscriptions", "subscription_plans")
+    return subs.viewing_plan_in_force(src["diary_entries"], src["subscriptions"], src["subscription_plans"])
+
+
+def subscription_overlaps(spark, source_dir):
+    src = _src(spark, source_dir, "subscriptions", "members")
+    return subs.subscription_overlaps(src["subscriptions"], src["members"])
+
+
 # Streams ------------------------------------------------------------------------------
 def _diary_stream(spark, source_dir):
     return streams.read_stream(spark, source_dir, "diary_entries")

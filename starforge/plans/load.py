@@ -54,14 +54,14 @@ def extend_dates(store: TableStore, name: str, dates: DataFrame, tag: str | None
     return store.count_last(name)
 
 
-def write_staging(store: TableStore, src: dict[str, DataFrame]) -> dict[str, int]:
+def write_staging(store: TableStore, src: dict[str, DataFrame], tag: str | None = None) -> dict[str, int]:
     """Store the five uncleaned staging dimensions; later runs append only new keys."""
     stage = staging_tables(src)
     added = {}
     for name in STAGING[:-1]:
-        added[name] = store.append_new_keys(name, stage[name], [WAREHOUSE_KEYS[name]])
+        added[name] = store.append_new_keys(name, stage[name], [WAREHOUSE_KEYS[name]], tag)
     added["stage_date"] = extend_dates(
-        store, "stage_date", staging.observed_dates(src["watch_log"])
+        store, "stage_date", staging.observed_dates(src["watch_log"]), tag
     )
     return added
 
@@ -79,14 +79,18 @@ def cleaners(as_of: dt.date | str | None) -> dict[str, tuple[str, Cleaner]]:
     }
 
 
-def load_dimension(store: TableStore, name: str, as_of: dt.date | str | None) -> int:
+def load_dimension(
+    store: TableStore, name: str, as_of: dt.date | str | None, tag: str | None = None
+) -> int:
     """Clean all stored staging rows and append the rows whose key is not stored."""
     stage_name, clean = cleaners(as_of)[name]
     cleaned = clean(store.read(stage_name))
-    return store.append_new_keys(name, cleaned, [WAREHOUSE_KEYS[name]])
+    return store.append_new_keys(name, cleaned, [WAREHOUSE_KEYS[name]], tag)
 
 
-def load_fact(store: TableStore, diary_entries: DataFrame) -> dict[str, int]:
+def load_fact(
+    store: TableStore, diary_entries: DataFrame, tag: str | None = None
+) -> dict[str, int]:
     """Append new qualifying entries to the fact and entries without a film to quarantine."""
     classified = facts.classify_entries(
         facts.distinct_entries(diary_entries),
@@ -96,10 +100,10 @@ def load_fact(store: TableStore, diary_entries: DataFrame) -> dict[str, int]:
     )
     return {
         "fact_diary": store.append_new_keys(
-            "fact_diary", facts.fact_rows(classified), ["diary_entry_id"]
+            "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag
         ),
         QUARANTINE: store.append_new_keys(
-            QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"]
+            QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"], tag
         ),
     }
 
@@ -140,7 +144,18 @@ def export_snapshot(store: TableStore, folder: str, single_file: bool = False) -
     the marker ``_SUCCESS``.
     """
     name = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return write_csv(store.read("snapshot"), f"{folder.rstrip('/')}/{name}", single_file)
+    path = store.wrote(f"{folder.rstrip('/')}/{name}")
+    return write_csv(store.read("snapshot"), path, single_file)
+
+
+def replace_export(store: TableStore, folder: str) -> tuple[str, list[str]]:
+    """Export the snapshot, then remove the earlier exports in ``folder`` that this run has written.
+
+    Returns the new export and those of other runs, which their owner may remove. Until the new one
+    is whole, the old ones stay.
+    """
+    earlier = store.folders(folder)
+    return export_snapshot(store, folder), store.remove(earlier)
 
 
 def full_load(
@@ -149,9 +164,12 @@ def full_load(
     as_of: dt.date | str | None = REPORT_DATE,
     export_folder: str | None = None,
     after_step: Callable[[str], None] | None = None,
+    tag: str | None = None,
 ) -> dict[str, int]:
     """Run every step in order; returns rows added per table.
 
+    ``tag`` marks the batches that this load adds.
+
     ``after_step`` is called with each finished step's name (progress reporting, or a
     drill that stops the load part way).
     """
@@ -161,14 +179,14 @@ def full_load(
         if after_step is not None:
             after_step(step)
 
-    added.update(write_staging(store, src))
+    added.update(write_staging(store, src, tag))
     done("staging")
     for name in DIMENSIONS:
-        added[name] = load_dimension(store, name, as_of)
+        added[name] = load_dimension(store, name, as_of, tag)
         done(name)
-    added.update(load_fact(store, src["diary_entries"]))
+    added.update(load_fact(store, src["diary_entries"], tag))
     done("fact_diary")
-    added["snapshot"] = load_snapshot(store, as_of)
+    added["snapshot"] = load_snapshot(store, as_of, tag)
     done("snapshot")
     if export_folder is not None:
         export_snapshot(store, export_folder)

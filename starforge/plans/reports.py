@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.stats import grouped_median, grouped_mode
+from starforge.plans.fact import distinct_entries
 
 
 def _avg_rating() -> Column:
@@ -229,3 +230,50 @@ def film_rating_vs_popularity(
             F.coalesce("watch_marks", F.lit(0)).alias("watch_marks"),
         )
     )
+
+
+def member_film_history(diary_entries: DataFrame, watch_log: DataFrame) -> DataFrame:
+    """Per member and film, all viewings from the diary and the quick watch marks together.
+
+    Both sources are stacked and summed in one map-side combined aggregation, so neither a film nor
+    a member that most rows belong to fills a task.
+    """
+    none = F.lit(None)
+    entries = distinct_entries(diary_entries).select(
+        "user_id", "film_id", F.lit(1).alias("entry"), F.lit(0).alias("mark"), F.col("watched_date").alias("day"),
+        "diary_entry_id", "rating",
+    )
+    marks = watch_log.select(
+        "user_id", "film_id", F.lit(0).alias("entry"), F.lit(1).alias("mark"), F.col("watch_date").alias("day"),
+        none.cast("long").alias("diary_entry_id"), none.cast("decimal(18,6)").alias("rating"),
+    )
+    rated = F.when(F.col("rating").isNotNull(), F.struct("day", "diary_entry_id"))
+    return (
+        entries.unionByName(marks)
+        .dropna(subset=["user_id", "film_id"])
+        .groupBy("user_id", "film_id")
+        .agg(
+            F.sum("entry").alias("diary_entries"), F.sum("mark").alias("watch_marks"),
+            F.min("day").alias("first_date"), F.max("day").alias("last_date"),
+            F.max_by("rating", rated).alias("last_rating"),
+        )
+    )
+
+
+def member_retention_cohorts(diary_entries: DataFrame) -> DataFrame:
+    """Members who log again, by the month of their first entry and the months since.
+
+    A member's months are a set no longer than the calendar, gathered in one aggregation.
+    """
+    month = F.trunc("logged_date", "month").cast("date")
+    members = diary_entries.select("user_id", month.alias("month")).dropna().groupBy("user_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_set("month").alias("months")
+    )
+    active = members.select("cohort_month", F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_members"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_members"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_members",
+        (F.col("active_members") / size).alias("retained_share"),
+    )

@@ -598,3 +598,59 @@ _AUDIT_ROWS = [
 ]
 
 CLEANING_STATISTICS = STAR + "\nUNION ALL\n".join(_audit(*r) for r in _AUDIT_ROWS)
+
+# Subscriptions and member behaviour ---------------------------------------------------
+VIEWING_PLAN_IN_FORCE = """WITH e AS (
+  SELECT DISTINCT diary_entry_id, user_id, watched_date FROM diary_entries),
+picked AS (
+  SELECT e.diary_entry_id, s.subscription_id, s.plan_id,
+    row_number() OVER (PARTITION BY e.diary_entry_id ORDER BY s.subscription_id) AS n
+  FROM e JOIN subscriptions s ON s.user_id = e.user_id AND s.subscription_id IS NOT NULL
+    AND e.watched_date BETWEEN s.start_date AND coalesce(s.end_date, DATE '9999-12-31'))
+SELECT e.diary_entry_id, e.watched_date, p.subscription_id, p.plan_id, sp.plan_name
+FROM e LEFT JOIN picked p ON p.diary_entry_id = e.diary_entry_id AND p.n = 1
+LEFT JOIN subscription_plans sp ON sp.plan_id = p.plan_id"""
+
+# Day by day, up to a last day after all others; an open run reaches it.
+SUBSCRIPTION_OVERLAPS = """WITH last AS (
+  SELECT greatest(max(start_date), max(end_date)) + 2 AS day FROM subscriptions),
+periods AS (
+  SELECT DISTINCT s.* FROM subscriptions s SEMI JOIN members m ON m.user_id = s.user_id
+  WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)),
+days AS (
+  SELECT user_id, CAST(unnest(generate_series(start_date, coalesce(end_date, last.day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM periods, last),
+shared AS (
+  SELECT user_id, day, count(*) AS periods,
+    day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INT) AS run
+  FROM days GROUP BY user_id, day HAVING count(*) >= 2)
+SELECT user_id, min(shared.day) AS overlap_start,
+  CASE WHEN max(shared.day) < any_value(last.day) THEN max(shared.day) END AS overlap_end,
+  CASE WHEN max(shared.day) < any_value(last.day) THEN count(*) END AS days, max(periods) AS most_periods
+FROM shared, last GROUP BY user_id, run"""
+
+MEMBER_FILM_HISTORY = """WITH e AS (
+  SELECT DISTINCT * FROM diary_entries WHERE user_id IS NOT NULL AND film_id IS NOT NULL),
+d AS (
+  SELECT user_id, film_id, count(*) AS n, min(watched_date) AS low, max(watched_date) AS high
+  FROM e GROUP BY user_id, film_id),
+r AS (
+  SELECT user_id, film_id, rating FROM e WHERE rating IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY user_id, film_id ORDER BY watched_date DESC NULLS LAST, diary_entry_id DESC) = 1),
+w AS (
+  SELECT user_id, film_id, count(*) AS n, min(watch_date) AS low, max(watch_date) AS high
+  FROM watch_log WHERE user_id IS NOT NULL AND film_id IS NOT NULL GROUP BY user_id, film_id)
+SELECT user_id, film_id, coalesce(d.n, 0) AS diary_entries, coalesce(w.n, 0) AS watch_marks,
+  least(d.low, w.low) AS first_date, greatest(d.high, w.high) AS last_date, r.rating AS last_rating
+FROM d FULL JOIN w USING (user_id, film_id) LEFT JOIN r USING (user_id, film_id)"""
+
+MEMBER_RETENTION_COHORTS = """WITH m AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', logged_date) AS DATE) AS month
+  FROM diary_entries WHERE user_id IS NOT NULL AND logged_date IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+  cohort_size, count(*) AS active_members, count(*) / cohort_size AS retained_share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size"""

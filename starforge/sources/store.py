@@ -7,7 +7,8 @@ committed batches of the highest version and ignore any folder without ``_SUCCES
 write cut short by a lost driver or a failed job is never read, and a restart simply
 writes again. Appends add a batch to the current version; a replacement (for example a
 recomputed derived column) writes a complete new version that becomes current when it
-commits. Files are never rewritten in place and nothing is deleted.
+commits. Files are never rewritten in place. ``drop_superseded`` removes what no reader needs
+any more, as far as this run wrote it.
 
 One writer per table is assumed, as for any plain Parquet table.
 """
@@ -25,6 +26,9 @@ from starforge.operators.keys import new_keys_only
 
 _BATCH = re.compile(r"^v(\d{6})-b(\d{6})-(.+)$")
 
+# Folders that this process has written. Nothing else is ever removed.
+_written: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -56,6 +60,10 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def folders(self, folder: str) -> list[str]:
+        """The paths of all folders inside ``folder``."""
+        return [f"{folder.rstrip('/')}/{name}" for name in self._list(folder)]
+
     def _committed(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
 
@@ -77,9 +85,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.batches(name))
 
-    def has_tag(self, name: str, tag: str) -> bool:
-        return any(b.tag.startswith(f"{tag}-") or b.tag == tag for b in self.batches(name))
-
     # Reading -------------------------------------------------------------------------
     def read_paths(self, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
         if not paths:
@@ -112,6 +117,7 @@ class TableStore:
         version, seq = self._next(name, new_version)
         label = f"{tag}-{uuid.uuid4().hex[:8]}" if tag else uuid.uuid4().hex[:12]
         path = f"{self.table_path(name)}/v{version:06d}-b{seq:06d}-{label}"
+        _written.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -123,13 +129,6 @@ class TableStore:
         """Write ``df`` as the complete next version of the table."""
         return self._write(name, df, True, None)
 
-    def write_if_absent(self, name: str, df: DataFrame) -> bool:
-        """Write the table unless a committed version exists; True when written."""
-        if self.exists(name):
-            return False
-        self.append(name, df)
-        return True
-
     def append_new_keys(
         self, name: str, batch: DataFrame, key: list[str], tag: str | None = None
     ) -> int:
@@ -148,3 +147,26 @@ class TableStore:
     def count_last(self, name: str) -> int:
         last = self.batches(name)[-1]
         return self.read_paths([last.path]).count()
+
+    # Removing ------------------------------------------------------------------------
+    def wrote(self, path: str) -> str:
+        """Note a folder outside the tables, such as an export, as written by this run."""
+        _written.add(path)
+        return path
+
+    def remove(self, paths: list[str]) -> list[str]:
+        """Remove the folders that this run has written; returns the others, which stay."""
+        for path in set(paths) & _written:
+            self._fs.delete(self._Path(path), True)
+            _written.discard(path)
+            paths = [p for p in paths if p != path]
+        return paths
+
+    def drop_superseded(self, name: str) -> list[str]:
+        """Remove a table's earlier versions and unfinished batches that this run has written.
+
+        Returns those of other runs. They hold rows that readers no longer see, so whoever runs
+        the warehouse has to remove them where rows must not survive.
+        """
+        current = {b.path for b in self.batches(name)}
+        return self.remove([p for p in self.folders(self.table_path(name)) if p not in current])
