@@ -98,15 +98,24 @@ MARKED = frozenset(
     """.split()
 )
 
+# Of these, names that say nothing inside an article, whose text may hold such boxes.
+NOTES = frozenset("notice alert".split())
+# Headings: a part named "header" that has one belongs to what follows it.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# A quote only counts where it encloses a whole value; stray and unclosed ones are plain characters.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)
       | <[!?][^>]*>
-      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)>""",
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"(?=[\s/>])|=\s*'[^']*'(?=[\s/>])|[^>])*+)>""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HREF = re.compile(r"(?:^|\s)href\s*=", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+# A line about rights, as at the foot of a site.
+_RIGHTS = re.compile(r"^\W*(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME_PART = re.compile(r"[a-z]+")
 
@@ -117,7 +126,9 @@ class Part:
 
     parent: int
     in_article: bool
+    header: bool = False  # only its name says "header"
     has_main: bool = False
+    has_heading: bool = False
     chars: int = 0  # of text outside links
     articles: int = 0  # those of them in article elements that begin inside
 
@@ -126,20 +137,27 @@ class Part:
 class Block:
     part: int = -1  # the innermost marked part around it
     parts: list[str] = field(default_factory=list)
+    tag: str = ""  # the element that begins it
     linked: int = 0
+    noted: int = 0  # characters in marked elements inside the line
     in_article: bool = False
     own_article: bool = False  # no marked part lies between it and its article element
 
     def text(self) -> str:
+        """Its text with single spaces; none if all of it is in marked elements."""
+        if self.noted and self.noted >= len("".join("".join(self.parts).split())):
+            return ""
         return " ".join(unescape("".join(self.parts)).split())
 
     def is_linked(self) -> bool:
         return self.linked > LINK_SHARE * sum(map(len, self.parts))
 
 
-def _is_marked(attributes: str) -> bool:
+def _marks(attributes: str, in_article: bool) -> set[str]:
+    """What an element's names say against its being article text."""
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
-    return not MARKED.isdisjoint(_NAME_PART.findall(names.lower()))
+    parts = set(_NAME_PART.findall(names.lower()))
+    return parts & (MARKED - NOTES if in_article else MARKED | {"header"})
 
 
 def _still_open(opened: list[tuple], names: Counter, tag: str) -> int:
@@ -170,19 +188,23 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
     """The blocks of a page outside elements that never hold an article, and its marked parts."""
     found, marked = [], []
     names: Counter = Counter()  # of open elements
-    opened = []  # (tag, whether it hides what is inside, marked part and article around it)
+    # (tag, whether it hides what is inside, whether it is a marked one inside a line, marked part
+    # and article around it)
+    opened = []
     dropped = 0  # how many open elements hide what is inside
+    notes = 0  # how many open elements inside a line are marked
     part = -1
     article = None  # the marked part around the innermost article element
     linked, at = False, 0
     block = Block()
 
     def close(left: int) -> None:
-        nonlocal dropped, part, article
+        nonlocal dropped, notes, part, article
         while len(opened) > left:
-            name, hides, part, article = opened.pop()
+            name, hides, noted, part, article = opened.pop()
             names[name] -= 1
             dropped -= hides
+            notes -= noted
 
     for token in _TOKEN.finditer(html):
         if names["head"] and opened[-1][0] == "head" and html[at : token.start()].strip():
@@ -191,6 +213,8 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
         if not dropped and token.start() > at:
             block.parts.append(html[at : token.start()])
             block.linked += (token.start() - at) * linked
+            if notes:
+                block.noted += len("".join(html[at : token.start()].split()))
             block.in_article |= article is not None
             block.own_article |= article == part
         at = token.end()
@@ -201,7 +225,7 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
             if block.parts:
                 found.append(block)
         if tag == "a":
-            linked = not token["end"]
+            linked = not token["end"] and bool(_HREF.search(token["attributes"]))
         elif tag in UNCLOSED:
             linked = False
         attributes = token["attributes"]
@@ -211,16 +235,24 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
             pass
         elif not token["end"]:
             inline = tag in INLINE
-            named = tag not in ("html", "body") and _is_marked(attributes)
+            marks = set() if tag in ("html", "body") else _marks(attributes, article is not None)
+            named = bool(marks)
             is_article = tag in ("article", "main")
-            hides = tag in DROPPED or (tag == "header" and article is None) or (inline and named)
+            hides = tag in DROPPED or (tag == "header" and article is None)
             hides = hides or (tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes)))
-            if not inline or dropped or hides:
-                opened.append((tag, hides, part, article))
+            noted = inline and named and marks != {"header"}
+            if not inline or dropped or hides or noted:
+                opened.append((tag, hides, noted, part, article))
                 names[tag] += 1
                 dropped += hides
+                notes += noted
+            if tag in HEADINGS:
+                around = part
+                while around >= 0:
+                    marked[around].has_heading = True
+                    around = marked[around].parent
             if not dropped and not inline and not is_article and (named or tag == "form"):
-                marked.append(Part(part, article is not None))
+                marked.append(Part(part, article is not None, header=marks == {"header"} and tag != "form"))
                 part = len(marked) - 1
             elif not dropped and is_article:
                 article = -2 if named and part >= 0 else part
@@ -231,7 +263,7 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
         elif names[tag]:
             close(next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag))
         if tag not in INLINE:
-            block = Block(part)
+            block = Block(part, tag=tag)
     if names["head"] and opened[-1][0] == "head":
         close(len(opened) - 1)
     if not dropped:
@@ -262,7 +294,8 @@ def _shown(page: list[tuple[Block, str]], marked: list[Part]) -> set[int]:
     shown = {-1}
     for i, part in enumerate(marked):
         most = part.chars > ARTICLE_SHARE * total and (part.in_article or not articles)
-        if part.parent in shown and (part.has_main or part.articles > articles or most):
+        heads = part.header and part.has_heading
+        if part.parent in shown and (part.has_main or heads or part.articles > articles or most):
             shown.add(i)
             articles += own[i]
     return shown
@@ -273,22 +306,28 @@ def _stop_share(text: str) -> float:
     return sum(w in STOP_WORDS for w in words) / max(1, len(words))
 
 
-def _verdicts(page: list[tuple[Block, str]]) -> list[bool | None]:
-    """Whether each block is article text by itself; None if it can't be told."""
+def _verdicts(page: list[tuple[Block, str]]) -> tuple[list[bool | None], set[int]]:
+    """Whether each block is article text by itself; None if it can't be told.
+
+    Also the blocks that only speak against themselves by having few stop words.
+    """
     shares = [None if block.is_linked() else _stop_share(text) for block, text in page]
     fair = [(len(text), share) for (_, text), share in zip(page, shares) if share is not None and len(text) >= LONG_CHARS]
     known = sum(n for n, share in fair if share >= STOP_SHARE) >= KNOWN_SHARE * sum(n for n, _ in fair)
     labels: list[bool | None] = []
-    for (block, text), share in zip(page, shares):
-        if share is None:
+    unusual = set()
+    for i, ((block, text), share) in enumerate(zip(page, shares)):
+        rights = len(text) < VERY_LONG_CHARS and not block.in_article and _RIGHTS.search(text)
+        if share is None or rights:
             labels.append(False)
         elif len(text) >= LONG_CHARS and (share >= STOP_SHARE or not known):
             labels.append(True)
         elif len(text) >= VERY_LONG_CHARS and share < FEW_STOP_SHARE and not block.in_article:
             labels.append(False)
+            unusual.add(i)
         else:
             labels.append(None)
-    return labels
+    return labels, unusual
 
 
 def main_text(html: str) -> str:
@@ -298,17 +337,25 @@ def main_text(html: str) -> str:
     if marked:
         shown = _shown(page, marked)
         page = [x for x in page if x[0].part in shown]
-    texts, labels = [text for _, text in page], _verdicts(page)
-    decided = [i for i, label in enumerate(labels) if label is not None]
+    labels, unusual = _verdicts(page)
+    decided = [i for i, label in enumerate(labels) if label is not None and i not in unusual]
+    last = max((i for i in decided if labels[i]), default=len(labels))
     kept, after = [], 0
-    for i, label in enumerate(labels):
-        if label is None:
+    for i, (block, text) in enumerate(page):
+        label = labels[i]
+        if label is None or i in unusual:
             while after < len(decided) and decided[after] < i:
                 after += 1
-            near = [(abs(j - i), not labels[j]) for j in decided[max(0, after - 1) : after + 1]]
-            label = not min(near, default=(0, False))[1]  # of two as near, article text wins
+            around = decided[max(0, after - 1) : after + 1]
+            if i in unusual:  # such as a long listing in the middle of an article
+                label = len(around) == 2 and around[0] < i and all(labels[j] for j in around)
+            else:
+                near = [(abs(j - i), not labels[j]) for j in around]
+                label = not min(near, default=(0, False))[1]  # of two as near, article text wins
+                # What follows the article's last block belongs to it only if it is built alike.
+                label = label and (i < last or block.in_article or block.tag in ("p", page[last][0].tag))
         if label:
-            kept.append(texts[i])
+            kept.append(text)
     return " ".join(kept)
 
 

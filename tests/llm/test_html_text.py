@@ -2,7 +2,7 @@
 
 import pytest
 
-from starforge.llm.html_text import main_text
+from starforge.llm.html_text import extract_main_text, main_text
 
 STORY = "This is the first paragraph of the story and it has the words that a text in English has."
 SECOND = "The second one is about the river and the house, and it is as long as the one that was before it."
@@ -59,3 +59,38 @@ def test_articles_in_languages_without_known_stop_words_are_kept(story):
 
 def test_long_blocks_without_stop_words_stay_out_of_articles_that_have_them():
     assert main_text(f"<p>{STORY}</p><p>{SECOND}</p><div>{'Price 12 EUR, size 7. ' * 12}</div>") == f"{STORY} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<a name="top"><div>{STORY}</div><div>{SECOND}</div>', f"{STORY} {SECOND}"),
+        (
+            f'<p>The <span class="social">social</span> and <em class="alert">urgent</em> side. {STORY}</p>',
+            f"The social and urgent side. {STORY}",
+        ),
+        (f"<div><p>{STORY}</p><pre>{'x = f(y); ' * 28}</pre><p>{SECOND}</p></div>", f"{STORY} {'x = f(y); ' * 28}{SECOND}"),
+        (f'<article><p>{STORY}</p><div class="notice"><p>{SECOND}</p></div></article>', f"{STORY} {SECOND}"),
+        (f'<div class="header">My site</div><div><p>{STORY}</p></div>', STORY),
+        (f'<div id="site-header"><p>My site</p></div><article><p>{STORY}</p></article>', STORY),
+        (f'<div class="entry-header"><h1>The title</h1></div><p>{STORY}</p>', f"The title {STORY}"),
+        (f"<p>{STORY}</p><div>Copyright 2020. All rights reserved.</div>", STORY),
+        (f"<p>{STORY}</p><p>Copyright 2020. All rights reserved.</p>", STORY),
+        (f"<p>{STORY}</p><p>The end.</p><div>My site</div>", f"{STORY} The end."),
+        (f'<p class="a>{STORY}</p><p>See <a href="x"">this</a>. {SECOND}</p>', f"{STORY} See this. {SECOND}"),
+        (f'<p title="a > b">{STORY}</p>', STORY),
+    ],
+)
+def test_articles_stay_whole_and_alone(page, text):
+    assert main_text(f"<body>{page}</body>") == text
+
+
+def test_pages_without_html_repeated_pages_and_no_pages(spark):
+    schema = "page_id long, html string, TEXT string"
+    rows = [(1, None, "x"), (2, "", "x"), (3, f"<p>{STORY}", "x"), (3, f"<p>{STORY}", "x"), (None, "&amp;", None)]
+    got = extract_main_text(spark.createDataFrame(rows, schema))
+    assert got.columns == ["page_id", "text", "n_chars"]
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got.collect()) == [
+        (0, "&", 1), (1, "", 0), (2, "", 0), (3, STORY, len(STORY)), (3, STORY, len(STORY)),
+    ]
+    assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
