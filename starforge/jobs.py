@@ -300,12 +300,13 @@ def not_null_violations(spark, source_dir):
 
 
 # Reports ------------------------------------------------------------------------------
-def _snapshot_rows(spark, source_dir) -> DataFrame:
-    return build_star(read_sources(spark, source_dir)).tables["snapshot"]
+def _snapshot_rows(spark, source_dir, viewing_flags: bool = False) -> DataFrame:
+    """The snapshot; its rewatch and liked flags are only filled where a report reads them."""
+    return build_star(read_sources(spark, source_dir), viewing_flags=viewing_flags).tables["snapshot"]
 
 
 def diary_volume_by_month(spark, source_dir):
-    return reports.diary_volume_by_month(_snapshot_rows(spark, source_dir))
+    return reports.diary_volume_by_month(_snapshot_rows(spark, source_dir, viewing_flags=True))
 
 
 def rating_by_runtime_category(spark, source_dir):
@@ -313,7 +314,7 @@ def rating_by_runtime_category(spark, source_dir):
 
 
 def rating_by_age_group(spark, source_dir):
-    return reports.rating_by_age_group(_snapshot_rows(spark, source_dir))
+    return reports.rating_by_age_group(_snapshot_rows(spark, source_dir, viewing_flags=True))
 
 
 def women_led_share_by_year(spark, source_dir):
@@ -333,11 +334,11 @@ def studio_leaderboard(spark, source_dir):
 
 
 def member_activity_summary(spark, source_dir):
-    return reports.member_activity_summary(_snapshot_rows(spark, source_dir))
+    return reports.member_activity_summary(_snapshot_rows(spark, source_dir, viewing_flags=True))
 
 
 def plan_engagement(spark, source_dir):
-    return reports.plan_engagement(_snapshot_rows(spark, source_dir))
+    return reports.plan_engagement(_snapshot_rows(spark, source_dir, viewing_flags=True))
 
 
 def monthly_active_members(spark, source_dir):

@@ -69,6 +69,8 @@ def erase_members(
             after = store.count(name)
         done.rows[name] = before, after
         done.left += store.drop_superseded(name)
+    # What a load that stopped part way has left.
+    done.left += store.remove(store.folders(store.table_path(load.CLASSIFIED)))
     if export_folder is not None:
         done.left += load.replace_export(store, export_folder)[1]
     return done

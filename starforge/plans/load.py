@@ -34,6 +34,8 @@ STAGING = ["stage_member", "stage_film", "stage_cast", "stage_watched", "stage_d
 DIMENSIONS = ["dim_member", "dim_film", "dim_cast", "dim_watched", "dim_date"]
 WAREHOUSE = DIMENSIONS + ["fact_diary", "snapshot"]
 QUARANTINE = "fact_quarantine"
+# Holds the entries of one load while its fact rows are written.
+CLASSIFIED = "classified_entries"
 
 DATE_SCHEMA = WAREHOUSE_SCHEMAS["dim_date"]
 
@@ -66,26 +68,33 @@ def write_staging(store: TableStore, src: dict[str, DataFrame], tag: str | None
     return added
 
 
-Cleaner = Callable[[DataFrame], DataFrame]
+# Cleans the first rows with statistics over the second ones.
+Cleaner = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def cleaners(as_of: dt.date | str | None) -> dict[str, tuple[str, Cleaner]]:
     return {
-        "dim_member": ("stage_member", lambda s: dims.clean_member(s, as_of)[0]),
-        "dim_film": ("stage_film", lambda s: dims.clean_film(s)[0]),
-        "dim_cast": ("stage_cast", lambda s: dims.clean_cast(s)[0]),
-        "dim_watched": ("stage_watched", lambda s: dims.clean_watched(s)[0]),
-        "dim_date": ("stage_date", lambda s: s),
+        "dim_member": ("stage_member", lambda s, all_rows: dims.clean_member(s, as_of, all_rows)[0]),
+        "dim_film": ("stage_film", lambda s, all_rows: dims.clean_film(s, all_rows)[0]),
+        # A name's gender comes from its first occurrence, which may be in a stored film's cast.
+        "dim_cast": ("stage_cast", lambda s, all_rows: dims.clean_cast(all_rows)[0]),
+        "dim_watched": ("stage_watched", lambda s, all_rows: dims.clean_watched(s, all_rows)[0]),
+        "dim_date": ("stage_date", lambda s, all_rows: s),
     }
 
 
 def load_dimension(
     store: TableStore, name: str, as_of: dt.date | str | None, tag: str | None = None
 ) -> int:
-    """Clean all stored staging rows and append the rows whose key is not stored."""
+    """Clean the staging rows whose key is not stored, with statistics over all, and append them."""
     stage_name, clean = cleaners(as_of)[name]
-    cleaned = clean(store.read(stage_name))
-    return store.append_new_keys(name, cleaned, [WAREHOUSE_KEYS[name]], tag)
+    key, stage = WAREHOUSE_KEYS[name], store.read(stage_name)
+    if name == "dim_cast" or not store.exists(name):
+        return store.append_new_keys(name, clean(stage, stage), [key], tag)
+    stored = store.read(name).select(key)
+    fresh = stage.join(stored, key, "left_anti").select(*stage.columns)
+    store.append(name, clean(fresh, stage), tag)
+    return store.count_last(name)
 
 
 def load_fact(
@@ -98,7 +107,11 @@ def load_fact(
         store.read("dim_date"),
         hot_keys(diary_entries, "user_id"),
     )
-    return {
+    # Written once for both tables, since it takes the largest shuffles of the load.
+    reason = F.col("reason")
+    path = store.replace(CLASSIFIED, classified.where(reason.isNull() | (reason == F.lit("null_film"))))
+    classified = store.read_paths([path])
+    added = {
         "fact_diary": store.append_new_keys(
             "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag
         ),
@@ -106,6 +119,8 @@ def load_fact(
             QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"], tag
         ),
     }
+    store.remove(store.folders(store.table_path(CLASSIFIED)))
+    return added
 
 
 def stored_snapshot_rows(store: TableStore, fact: DataFrame, as_of) -> DataFrame:

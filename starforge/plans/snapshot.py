@@ -17,7 +17,7 @@ def build_snapshot(
     dim_member: DataFrame,
     dim_film: DataFrame,
     dim_cast: DataFrame,
-    dim_watched: DataFrame,
+    dim_watched: DataFrame | None,
     dim_date: DataFrame,
     as_of: dt.date | str | None,
     hot_members: list | None = None,
@@ -29,8 +29,9 @@ def build_snapshot(
     already partitioned by member (its qualifying lookup), so that join moves only the
     dimension. Then the viewing dimension (as large as the fact), then film. The member
     and film joins use ``split_join``, so the most active member and the blockbuster film
-    are joined by broadcast instead of filling one task each; pass the hot key lists when
-    they are known (for example from the raw diary) to skip finding them on the fact. A fact row's cast id is its film id (the cast dimension
+    are spread over many tasks; pass the hot key lists when they are known (for example from the
+    raw diary) to skip finding them on the fact. Without ``dim_watched`` its flags are NULL, which
+    saves a join as large as the fact: every diary entry has its row there. A fact row's cast id is its film id (the cast dimension
     is keyed by film), so the film and cast dimensions are joined to each other first and
     meet the fact in one join: the fact is shuffled once for both, and that join stays free
     to be split where the blockbuster makes a partition skewed. The date dimension (one
@@ -42,7 +43,11 @@ def build_snapshot(
         .drop("cast_id")
     )
     with_member = split_join(fact, dim_member, "user_id", hot=hot_members)
-    with_watched = with_member.join(dim_watched, "diary_entry_id", "inner")
+    if dim_watched is None:
+        unread = F.lit(None).cast("boolean")
+        with_watched = with_member.withColumns({"rewatch": unread, "liked": unread})
+    else:
+        with_watched = with_member.join(dim_watched, "diary_entry_id", "inner")
     joined = split_join(with_watched, film_cast, "film_id", hot=hot_films).join(
         F.broadcast(dim_date), "date_id", "inner"
     )

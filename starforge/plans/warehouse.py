@@ -47,12 +47,12 @@ class Star:
 
 
 def clean_dimensions(
-    stage: dict[str, DataFrame], as_of: dt.date | str | None
+    stage: dict[str, DataFrame], as_of: dt.date | str | None, viewing_flags: bool = True
 ) -> tuple[dict[str, DataFrame], dict[str, list[FillValue]]]:
     member, mf = dims.clean_member(stage["stage_member"], as_of)
     film, ff = dims.clean_film(stage["stage_film"])
     cast, cf = dims.clean_cast(stage["stage_cast"])
-    watched, wf = dims.clean_watched(stage["stage_watched"])
+    watched, wf = dims.clean_watched(stage["stage_watched"]) if viewing_flags else (None, [])
     tables = {
         "dim_member": member,
         "dim_film": film,
@@ -68,20 +68,22 @@ def build_star(
     src: dict[str, DataFrame],
     as_of: dt.date | str | None = REPORT_DATE,
     persist_staging: bool = True,
+    viewing_flags: bool = True,
 ) -> Star:
     """All tables as lazy DataFrames.
 
     The cleaning statistics read each staging dimension once more than the final plan
     does; ``persist_staging`` checkpoints the dimension-sized staging frames (members, films,
     cast) so those passes do not redo the staging joins. They belong to this build alone: the
-    next one reads the sources afresh.
+    next one reads the sources afresh. Without ``viewing_flags`` the viewing dimension, which is as
+    large as the diary, is neither cleaned nor joined, and the snapshot's rewatch and liked are NULL.
     """
     stage = staging_tables(src)
     if persist_staging:
         for name in ("stage_member", "stage_film", "stage_cast"):
             checkpoint_root(stage[name].sparkSession)
             stage[name] = stage[name].checkpoint()
-    tables, fills = clean_dimensions(stage, as_of)
+    tables, fills = clean_dimensions(stage, as_of, viewing_flags)
     # Fact rows are a subset of the raw diary, so its hot keys are found on two columns
     # of the source scan instead of on the joined fact.
     hot = hot_keys_by_column(src["diary_entries"], ["user_id", "film_id"])
