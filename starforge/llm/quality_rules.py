@@ -26,6 +26,11 @@ STOP_WORDS = (
     "el los las y una por con para del no se"
 ).split()
 
+# All that isn't a letter, and the letters of these languages. A text in which others make up more
+# than this share of the characters is in another language, about which stop words say nothing.
+OWN_CHARS = r"[\P{L}A-Za-zÄÖÜäöüßÀÂÆÇÈÉÊËÎÏÔŒÙÛŸàâæçèéêëîïôœùûÿÁÍÑÓÚáíñóú]+"
+FOREIGN_SHARE = 0.02
+
 # Statistic, smallest and largest value of a text worth keeping (None: no bound).
 THRESHOLDS = (
     ("n_words", 50, None),
@@ -52,18 +57,20 @@ def judge_quality(documents: DataFrame, thresholds: tuple = THRESHOLDS, text_col
 
     Counts are words, characters in words, symbols, repeated lines and words in repeated
     three-word windows. ``base_failed`` marks texts under 50 words and those of which over half
-    the words are in repeated windows; they are never kept. NULL and empty texts have zero
+    the words are in repeated windows; they are never kept. Texts in languages with other letters than
+    those whose stop words are known pass the rule about these. NULL and empty texts have zero
     counts and fail. Repeated rows are judged alike; columns named like the results are
-    replaced.
+    replaced. An empty table gives an empty result.
     """
     documents = without(documents, [*COUNTS, "base_failed", "kept"])
     others = [c for c in documents.columns if c != text_column]
     text = F.coalesce(F.col("_text"), F.lit(""))
-    stop_words = F.filter("_words", lambda w: w.isin(STOP_WORDS))
+    stop_words = F.filter("_words", lambda w: w.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]))
     counted = computed_once(documents.select(*others, F.col(text_column).alias("_text")), {
         "_words": split_words(text),
         "n_symbols": count_chars(text, SYMBOLS).cast("long"),
         "_exclamations": count_chars(text, "!"),
+        "_foreign": F.length(F.regexp_replace(text, OWN_CHARS, "")),
         "n_dup_lines": repeated_lines(text).cast("long"),
         "_lines": F.size(F.split(text, "\n")),
     }).drop("_text")
@@ -74,11 +81,12 @@ def judge_quality(documents: DataFrame, thresholds: tuple = THRESHOLDS, text_col
         "_stop_words": F.size(stop_words),
     }).drop("_words", "_repeats")
     n = F.col("n_words")
+    foreign = F.col("_foreign") > FOREIGN_SHARE * F.col("word_chars")
     rated = counted.withColumns({
         "word_length": share(F.col("word_chars"), n),
         "symbol_share": share(F.col("n_symbols"), n),
         "exclamation_share": share(F.col("_exclamations"), n),
-        "stop_word_share": share(F.col("_stop_words"), n),
+        "stop_word_share": F.when(foreign, 1.0).otherwise(share(F.col("_stop_words"), n)),
         "repeated_line_share": share(F.col("n_dup_lines"), F.col("_lines")),
         "repeated_word_share": share(F.col("n_repeat_words"), n),
     })
