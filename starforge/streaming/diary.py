@@ -4,9 +4,8 @@ Progress is saved in a checkpoint folder, so a restarted query resumes where it
 Re-delivered copies are dropped by streaming de-duplication on the entry id, whose state
 lives in the state store (RocksDB-backed when the session says so) partitioned across
 shuffle partitions, so it scales with the number of distinct entries, not with one task.
-Writes into the ``TableStore`` happen in ``foreachBatch`` and are tagged with the
-micro-batch id: a batch replayed after a failure finds its tag committed and writes
-nothing, which makes every sink exactly-once.
+Writes into the ``TableStore`` happen in ``foreachBatch`` and only append keys that aren't
+stored: a batch replayed after a failure adds no row twice.
 """
 
 from __future__ import annotations
