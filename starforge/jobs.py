@@ -28,6 +28,7 @@ from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
 from starforge.plans import load, reports, staging
 from starforge.plans import subscriptions as subs
+from starforge.plans.catalogue import film_documents
 from starforge.plans.drift import fill_audit
 from starforge.plans.identity import member_identity_clusters as identity_clusters
 from starforge.plans.snapshot import not_null_violations as required_violations
@@ -427,6 +428,23 @@ def viewing_plan_in_force(spark, source_dir):
     return subs.viewing_plan_in_force(src["diary_entries"], src["subscriptions"], src["subscription_plans"])
 
 
+def subscription_monthly_revenue(spark, source_dir):
+    src = _src(spark, source_dir, "subscriptions", "subscription_plans")
+    return subs.monthly_revenue(src["subscriptions"], src["subscription_plans"], REPORT_DATE)
+
+
+def member_year_in_review(spark, source_dir):
+    return reports.member_year_in_review(_snapshot_rows(spark, source_dir))
+
+
+def film_catalogue_documents(spark, source_dir):
+    """Write one JSON document per film and return them as read back."""
+    documents = film_documents(read_sources(spark, source_dir))
+    folder = f"{new_work_dir(spark, 'film_documents')}/documents"
+    documents.write.mode("errorifexists").option("ignoreNullFields", False).json(folder)
+    return spark.read.schema(documents.schema).json(folder)
+
+
 def subscription_overlaps(spark, source_dir):
     src = _src(spark, source_dir, "subscriptions", "members")
     return subs.subscription_overlaps(src["subscriptions"], src["members"])

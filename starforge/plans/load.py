@@ -97,20 +97,24 @@ def load_dimension(
     return store.count_last(name)
 
 
-def load_fact(
-    store: TableStore, diary_entries: DataFrame, tag: str | None = None
-) -> dict[str, int]:
-    """Append new qualifying entries to the fact and entries without a film to quarantine."""
+def _classified_entries(store: TableStore, diary_entries: DataFrame) -> DataFrame:
+    """Entries for the fact or its quarantine, stored once for both, as they take the load's largest shuffles."""
     classified = facts.classify_entries(
         facts.distinct_entries(diary_entries),
         store.read("stage_member").select("user_id"),
         store.read("dim_date"),
         hot_keys(diary_entries, "user_id"),
     )
-    # Written once for both tables, since it takes the largest shuffles of the load.
     reason = F.col("reason")
     path = store.replace(CLASSIFIED, classified.where(reason.isNull() | (reason == F.lit("null_film"))))
-    classified = store.read_paths([path])
+    return store.read_paths([path])
+
+
+def load_fact(
+    store: TableStore, diary_entries: DataFrame, tag: str | None = None
+) -> dict[str, int]:
+    """Append new qualifying entries to the fact and entries without a film to quarantine."""
+    classified = _classified_entries(store, diary_entries)
     added = {
         "fact_diary": store.append_new_keys(
             "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag
@@ -123,6 +127,14 @@ def load_fact(
     return added
 
 
+def replace_fact(store: TableStore, diary_entries: DataFrame) -> None:
+    """Replace the fact and its quarantine by what ``diary_entries`` alone give."""
+    classified = _classified_entries(store, diary_entries)
+    store.replace("fact_diary", facts.fact_rows(classified))
+    store.replace(QUARANTINE, facts.quarantine_rows(classified))
+    store.remove(store.folders(store.table_path(CLASSIFIED)))
+
+
 def stored_snapshot_rows(store: TableStore, fact: DataFrame, as_of) -> DataFrame:
     """Snapshot rows for ``fact`` from the stored dimensions.
 

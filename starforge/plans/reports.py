@@ -277,3 +277,44 @@ def member_retention_cohorts(diary_entries: DataFrame) -> DataFrame:
         "cohort_month", "months_since", size.alias("cohort_size"), "active_members",
         (F.col("active_members") / size).alias("retained_share"),
     )
+
+
+def _longest_run(days: Column) -> Column:
+    """Length of the longest run of consecutive numbers in an array of distinct ones."""
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+
+    def step(seen: Column, day: Column) -> Column:
+        run = F.when(day == seen["last"] + 1, seen["run"] + 1).otherwise(F.lit(1))
+        return F.struct(day.alias("last"), run.alias("run"), F.greatest(seen["longest"], run).alias("longest"))
+
+    return F.aggregate(F.array_sort(days), start, step, lambda seen: seen["longest"])
+
+
+def member_year_in_review(snapshot: DataFrame) -> DataFrame:
+    """Per member and year: minutes watched, favourite genre and director, longest daily streak.
+
+    Every row counts under its day, its director and each distinct genre of its film. These counts
+    are combined before they are shuffled, and a member's year has few different ones, however many
+    viewings it holds. Of equal favourites the smallest text wins; an unknown director, like a
+    genre without a name, is none.
+    """
+    part = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+    genres = F.transform(F.coalesce(F.array_distinct("genre_name"), F.array()), lambda g: part("genre", g))
+    parts = F.concat(F.array(part("day", F.unix_date("date")), part("director", F.col("director"))), genres)
+    counts = snapshot.select("user_id", "year", "runtime", F.inline(parts)).groupBy("user_id", "year", "kind", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("runtime").alias("minutes")
+    )
+
+    def of(kind: str, column: str | Column) -> Column:
+        return F.when(F.col("kind") == kind, column if isinstance(column, Column) else F.col(column))
+
+    def favourite(kind: str, nobody: str) -> Column:
+        competes = (F.col("kind") == kind) & F.col("value").isNotNull() & (F.col("value") != nobody)
+        return F.min_by("value", F.when(competes, F.struct(-F.col("rows"), F.col("value"))))
+
+    return counts.groupBy("user_id", "year").agg(
+        F.sum(of("day", "minutes")).alias("minutes"),
+        favourite("genre", "").alias("top_genre"),
+        favourite("director", "Unknown").alias("top_director"),
+        _longest_run(F.collect_list(of("day", F.col("value").cast("int")))).alias("longest_streak"),
+    )

@@ -1,10 +1,12 @@
-"""Subscription periods: the plan in force on a day, and periods of one member that overlap.
+"""Subscription periods: the plan in force on a day, overlaps of one member, and monthly revenue.
 
 A period holds its first and last day; without an end it goes on for ever.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,3 +70,47 @@ def subscription_overlaps(subscriptions: DataFrame, members: DataFrame) -> DataF
             (F.date_diff("overlap_end", "overlap_start") + 1).cast("long").alias("days"), "most_periods",
         )
     )
+
+
+def monthly_revenue(subscriptions: DataFrame, plans: DataFrame, until: dt.date) -> DataFrame:
+    """Per plan and month, the subscribers and revenue on its first day, with gains and losses.
+
+    Months run without gaps from the first with a subscriber to that of ``until``. A period counts
+    as two changes, whatever its length: one more subscription in the first month that it reaches,
+    one less in the first after its end. Running totals of a member's changes tell when they join
+    and leave the plan, and those of a plan's what holds in each month.
+    """
+    next_month = lambda day: F.add_months(F.trunc(day, "month"), 1)
+    valid = F.col("user_id").isNotNull() & F.col("start_date").isNotNull() & (
+        F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))
+    )
+    turns = F.array(
+        F.struct(next_month(F.date_sub("start_date", 1)).alias("month"), F.lit(1).alias("change")),
+        F.struct(next_month(F.col("end_date")).alias("month"), F.lit(-1).alias("change")),
+    )
+    last = F.trunc(F.lit(until), "month")
+    changes = (
+        subscriptions.where(valid).distinct().select("plan_id", "user_id", F.inline(turns))
+        .where(F.col("month") <= last)
+        .groupBy("plan_id", "user_id", "month").agg(F.sum("change").alias("change"))
+    )
+    held = F.sum("change").over(Window.partitionBy("plan_id", "user_id").orderBy("month"))
+    before = F.col("held") - F.col("change")
+    by_month = changes.withColumn("held", held).groupBy("plan_id", "month").agg(
+        F.sum("change").alias("change"),
+        F.count_if((F.col("held") > 0) & (before == 0)).alias("gained"),
+        F.count_if((F.col("held") == 0) & (before > 0)).alias("lost"),
+    )
+    first = by_month.where(F.col("gained") > 0).groupBy("plan_id").agg(F.min("month").alias("first"))
+    months = first.select("plan_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("plan_id").orderBy("month")
+    filled = months.join(by_month, ["plan_id", "month"], "left").fillna(0, ["change", "gained", "lost"])
+    totals = filled.select(
+        "plan_id", "month", "gained", "lost",
+        F.sum(F.col("gained") - F.col("lost")).over(so_far).alias("subscribers"),
+        F.sum("change").over(so_far).alias("subscriptions"),
+    )
+    revenue = (F.col("price") * F.col("subscriptions").cast("decimal(17,0)")).cast("decimal(20,2)")
+    return totals.join(plans.select("plan_id", "plan_name", "price"), "plan_id").select(
+        "plan_id", "month", "plan_name", "subscribers", revenue.alias("revenue"), "gained", "lost"
+    )

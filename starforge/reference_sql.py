@@ -654,3 +654,62 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS mon
   cohort_size, count(*) AS active_members, count(*) / cohort_size AS retained_share
 FROM m JOIN c USING (user_id) JOIN s USING (cohort_month)
 GROUP BY cohort_month, month, cohort_size"""
+
+# Month by month, with every period looked up in each.
+SUBSCRIPTION_MONTHLY_REVENUE = """WITH s AS (
+  SELECT DISTINCT * FROM subscriptions
+  WHERE user_id IS NOT NULL AND start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), DATE '2024-06-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM s),
+held AS (
+  SELECT plan_id, month, user_id, count(*) AS n
+  FROM s JOIN months ON month BETWEEN start_date AND coalesce(end_date, DATE '9999-12-31')
+  GROUP BY plan_id, month, user_id),
+moves AS (
+  SELECT coalesce(a.plan_id, b.plan_id) AS plan_id,
+    coalesce(a.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month,
+    count(a.user_id) AS subscribers, sum(a.n) AS n,
+    count_if(b.user_id IS NULL) AS gained, count_if(a.user_id IS NULL) AS lost
+  FROM held a FULL JOIN held b ON b.plan_id = a.plan_id AND b.user_id = a.user_id
+    AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+  GROUP BY 1, 2),
+first AS (SELECT plan_id, min(month) AS month FROM held GROUP BY plan_id)
+SELECT p.plan_id, m.month, p.plan_name, coalesce(v.subscribers, 0) AS subscribers,
+  CAST(p.price * coalesce(v.n, 0) AS DECIMAL(20, 2)) AS revenue,
+  coalesce(v.gained, 0) AS gained, coalesce(v.lost, 0) AS lost
+FROM subscription_plans p JOIN first f ON f.plan_id = p.plan_id JOIN months m ON m.month >= f.month
+LEFT JOIN moves v ON v.plan_id = p.plan_id AND v.month = m.month"""
+
+MEMBER_YEAR_IN_REVIEW = STAR.rstrip() + """,
+genre AS (
+  SELECT user_id, year, genre FROM (
+    SELECT user_id, year, unnest(list_distinct(genre_name)) AS genre FROM snapshot)
+  WHERE genre <> '' GROUP BY user_id, year, genre
+  QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, genre) = 1),
+director AS (
+  SELECT user_id, year, director FROM snapshot WHERE director <> 'Unknown' GROUP BY user_id, year, director
+  QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, director) = 1),
+runs AS (
+  SELECT user_id, year, date - CAST(row_number() OVER (PARTITION BY user_id, year ORDER BY date) AS INT) AS run
+  FROM (SELECT DISTINCT user_id, year, date FROM snapshot)),
+streak AS (
+  SELECT user_id, year, max(n) AS n FROM (SELECT user_id, year, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL)
+SELECT s.user_id, s.year, CAST(sum(s.runtime) AS BIGINT) AS minutes, any_value(g.genre) AS top_genre,
+  any_value(d.director) AS top_director, CAST(any_value(k.n) AS INT) AS longest_streak
+FROM snapshot s LEFT JOIN genre g USING (user_id, year) LEFT JOIN director d USING (user_id, year)
+JOIN streak k USING (user_id, year) GROUP BY s.user_id, s.year"""
+
+FILM_CATALOGUE_DOCUMENTS = _with(GENRE_ARRAY_CTE, """cast_and_crew AS (
+  SELECT c.film_id, list({'role': c.role, 'person_id': c.person_id, 'person_name': p.name,
+    'character_name': c.character_name} ORDER BY c.role, c.person_id) AS credits
+  FROM credits c LEFT JOIN people p ON p.person_id = c.person_id GROUP BY c.film_id)""", """liked AS (
+  SELECT d.film_id, r.* FROM (SELECT DISTINCT film_id, review_id FROM diary_entries) d
+  JOIN reviews r ON r.review_id = d.review_id WHERE r.review IS NOT NULL AND r.spoiler = false
+  QUALIFY row_number() OVER (PARTITION BY d.film_id ORDER BY coalesce(r.like_count, 0) DESC, r.review_id) <= 3)""", """best AS (
+  SELECT film_id, list({'review_id': review_id, 'review': review, 'like_count': like_count}
+    ORDER BY coalesce(like_count, 0) DESC, review_id) AS top_reviews FROM liked GROUP BY film_id)""") + """SELECT
+  f.film_id, f.name, f.release_date, f.runtime, s.name AS studio_name, coalesce(g.genre_name, []) AS genres,
+  coalesce(c.credits, []) AS credits, coalesce(b.top_reviews, []) AS top_reviews
+FROM films f LEFT JOIN studios s ON s.studio_id = f.studio_id LEFT JOIN genre_array g ON g.film_id = f.film_id
+LEFT JOIN cast_and_crew c ON c.film_id = f.film_id LEFT JOIN best b ON b.film_id = f.film_id"""

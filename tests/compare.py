@@ -35,6 +35,8 @@ def norm(v):
         return round(float(v), 9)
     if isinstance(v, int):
         return v
+    if isinstance(v, dict):
+        return norm(list(v.values()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, (dt.date, dt.datetime)):
