@@ -35,11 +35,16 @@ CANDIDATES_AT_ONCE = 4_096
 # Scores of vectors with larger whole components may not fit 64 bits and are summed without limit.
 LARGEST = 1 << 26
 
+# Sums of whole numbers below this are exact in floating-point arithmetic.
+EXACT = 1 << 52
+
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each vector's segments, weighted by the roots of their lengths."""
+    if not vectors.shape[1]:
+        return np.zeros((len(vectors), 1))
     found = []
-    for part in np.array_split(vectors, min(segments, max(1, vectors.shape[1])), axis=1):
+    for part in np.array_split(vectors, min(segments, vectors.shape[1]), axis=1):
         root = np.sqrt(part.shape[1])
         found += [part.mean(axis=1) * root, part.std(axis=1) * root]
     return np.stack(found, axis=1)
@@ -50,30 +55,36 @@ def top_k(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, candidate, score) indexes of each query's ``k`` best candidates but itself.
 
-    Of equal scores the first candidate wins.
+    Of equal scores the first candidate wins. Bounds and scores are matrix products; a candidate is
+    multiplied out if one of the queries at hand may need it.
     """
     coarse, fine = [(_statistics(queries, n), _statistics(vectors, n)) for n in SEGMENTS]
+    asked, held = queries.astype(float), vectors.astype(float)
+    lengths = np.linalg.norm(asked, axis=1)
+    longest = np.linalg.norm(held, axis=1).max(initial=0)
     # Bounds are rounded numbers: a little more than their error is added.
-    length = np.linalg.norm(vectors.astype(float), axis=1)
+    slack = (1e-9 * lengths + 1e-6) * (1 + longest)
+    if lengths.max(initial=0) * longest >= EXACT:
+        asked, held = queries, vectors
+    lowest = np.iinfo(np.int64).min
     out = []
     for begin in range(0, len(queries), QUERIES_AT_ONCE):
         some = slice(begin, begin + QUERIES_AT_ONCE)
-        count = len(queries[some])
-        slack = 1e-9 * np.linalg.norm(queries[some].astype(float), axis=1) + 1e-6
-        best = np.full((count, k), np.iinfo(np.int64).min)
+        best = np.full((len(queries[some]), k), lowest)
         kept = [np.empty(0, np.int64)] * 3
         for first in range(0, len(vectors), CANDIDATES_AT_ONCE):
             part = slice(first, first + CANDIDATES_AT_ONCE)
-            bound = coarse[0][some] @ coarse[1][part].T
-            least = best[:, -1].astype(float)
-            q, v = np.nonzero(bound + slack[:, None] * (1 + length[part]) >= least[:, None])
-            bound = np.einsum("ij,ij->i", fine[0][some][q], fine[1][part][v])
-            left = bound + slack[q] * (1 + length[part][v]) >= least[q]
-            left &= query_rows[some][q] != rows[part][v]
-            q, v = q[left], v[left] + first
-            score = np.einsum("ij,ij->i", queries[some][q], vectors[v])
-            near = score >= best[q, -1]
-            found = [np.concatenate(x) for x in zip(kept, (q[near], v[near], score[near]))]
+            least = best[:, -1:] - slack[some, None]
+            left = np.flatnonzero((coarse[0][some] @ coarse[1][part].T >= least).any(axis=0)) + first
+            may = (fine[0][some] @ fine[1][left].T >= least) & (query_rows[some, None] != rows[left])
+            needed = may.any(axis=0)
+            left, may = left[needed], may[:, needed]
+            score = np.where(may, asked[some] @ held[left].T, lowest)
+            enough = best[:, -1]
+            if len(left) > k and enough.min() == lowest:
+                enough = np.maximum(enough, np.partition(score, -k, axis=1)[:, -k])
+            q, v = np.nonzero(may & (score >= enough[:, None]))
+            found = [np.concatenate(x) for x in zip(kept, (q, left[v], score[q, v].astype(np.int64)))]
             order = np.lexsort((found[1], -found[2], found[0]))
             found = [x[order] for x in found]
             place = np.arange(len(order)) - np.searchsorted(found[0], found[0])
@@ -142,7 +153,7 @@ def search_top_k(
     Components count as whole numbers, floor(``scale`` * x). Queries are the rows for which
     ``is_query`` holds; all rows but the query's own are candidates, and smaller ids win ties.
     Vectors that are NULL or hold a NULL, infinite or NaN component take no part; shorter ones
-    count as ending in zeros. Ranks follow the exact scores, however large; a score that no 64-bit
+    count as ending in zeros, so those without components score 0. Ranks follow the exact scores, however large; a score that no 64-bit
     integer can hold is given as the nearest one. Rows that repeat an id are vectors of their own. A table with
     fewer other rows gives fewer ranks.
     """

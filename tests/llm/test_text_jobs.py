@@ -165,6 +165,13 @@ def test_search_equals_brute_force_with_ties_and_unsound_vectors(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_search_among_vectors_without_components(spark):
+    frame = spark.createDataFrame([(0, []), (1, []), (2, [])], "vec_id bigint, embedding array<double>")
+    got = vector_search.search_top_k(frame, F.col("vec_id") == 0, k=5)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 0), (0, 2, 2, 0)]
+    assert vector_search.search_top_k(frame.limit(0), F.lit(True), k=5).count() == 0
+
+
 def test_search_ranks_large_components_by_exact_scores(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6) * 10.0 ** rng.integers(0, 14)]) for i in range(200)]
