@@ -5,6 +5,9 @@ below keep blanks (padded month names), quote and double embedded quotes, write
 empty unquoted field and '' as ``""``, and arrays as JSON text. Reading back sets
 ``nullValue`` to a character that never occurs in text, so only an unquoted empty field is
 NULL and a quoted empty one stays ''.
+
+Quoted line breaks keep a reader from splitting a file, so no file holds more than 250,000 rows, and
+each is compressed (``.csv.gz``), since repeated names make the text many times longer than the table.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
     "emptyValue": '""',
+    "compression": "gzip",
+    "maxRecordsPerFile": "250000",
 }
 
 READ_OPTIONS = {
@@ -52,14 +57,15 @@ def text_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header line; one part file per task unless ``single_file``.
+    """Write ``df`` as CSV with a header line; in part files unless ``single_file``.
 
     ``single_file`` funnels all rows through one task and is meant for small extracts only.
     """
-    out = text_ready(df)
+    out, options = text_ready(df), dict(WRITE_OPTIONS)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+        del options["maxRecordsPerFile"]
+    out.write.mode("errorifexists").options(**options).csv(path)
     return path
 
 

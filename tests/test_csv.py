@@ -24,3 +24,12 @@ def test_round_trip_keeps_nulls_blanks_quotes_and_arrays(spark, work_dir):
     assert text["1"].x == "4.500000" and text["1"].g == '["Drama",null]'
     assert text["2"].s == "" and text["3"].s is None and text["2"].d is None
     assert text["1"].m == "May      " and text["1"].b == "true"
+
+
+def test_long_tables_are_exported_in_files_of_bounded_length(spark, work_dir):
+    df = spark.range(250_001).coalesce(1)
+    write_csv(df, f"{work_dir}/out")
+    text = read_csv_text(spark, f"{work_dir}/out", ["id"])
+    assert len(text.inputFiles()) == 2 and text.distinct().count() == 250_001
+    write_csv(df, f"{work_dir}/single", single_file=True)
+    assert len(read_csv_text(spark, f"{work_dir}/single", ["id"]).inputFiles()) == 1

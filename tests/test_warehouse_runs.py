@@ -1,6 +1,7 @@
 """Numbered loads into one lasting warehouse, and erasing members from it."""
 
 import datetime as dt
+import gzip
 import uuid
 from pathlib import Path
 
@@ -73,7 +74,7 @@ def _files_with_erased_rows(root: str) -> list[str]:
             values = {v for c in pq.read_table(path).columns for v in c.to_pylist() if isinstance(v, int)}
             if values & {MEMBER, *ENTRIES}:
                 found.append(str(path))
-        elif path.suffix == ".csv" and any(str(n) in path.read_text() for n in (MEMBER, *ENTRIES)):
+        elif path.name.endswith(".csv.gz") and any(str(n) in gzip.open(path, "rt").read() for n in (MEMBER, *ENTRIES)):
             found.append(str(path))
     return found
 
