@@ -37,3 +37,11 @@ def test_second_ingest_over_kept_rows_changes_nothing(spark, data_dir, work_dir)
         ).first()
         assert (summary.dropped or 0) == 0 and summary.bad == 0, table
         assert kept.count() == counts[table].rows_kept
+
+
+def test_rows_that_differ_only_in_where_they_hold_null_conflict(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "b", "b"), (2, "b", "b"), (None, "c", "c")]
+    got = classify_rows(spark.createDataFrame(rows, "id long, x string, y string"), ["id"])
+    assert sorted((r.id or 0, r._copies, r._reason or "") for r in got.collect()) == [
+        (0, 1, "null_key"), (1, 1, "conflicting_key"), (1, 1, "conflicting_key"), (2, 2, ""),
+    ]
