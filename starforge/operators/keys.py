@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,32 @@ def number_in_order(
     return df.withColumn(name, (F.row_number().over(w) - 1 + start_col).cast("long"))
 
 
-def new_keys_only(batch: DataFrame, stored_keys: DataFrame, key: list[str]) -> DataFrame:
+# Rows that one task de-duplicates in memory.
+ROWS_PER_TASK = 500_000
+
+
+def one_per_key(table: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` (any one of equal keys) of a stored table in which few keys repeat.
+
+    Combining rows before the shuffle would hold nearly all rows of a file in memory and save
+    nothing, so they are dealt out first, to more tasks the more rows the table has.
+    """
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = max(parts, math.ceil(table.count() / ROWS_PER_TASK))
+    return table.repartition(parts, key).dropDuplicates([key])
+
+
+def new_keys_only(
+    batch: DataFrame, stored_keys: DataFrame, key: list[str], unique: bool = False
+) -> DataFrame:
     """Rows of ``batch`` whose key is not stored, one row per key (any one of equal keys).
 
     This is insert-if-absent: stored rows always win, and among new rows that share a key
-    one is kept. The de-duplication is a map-side-combined aggregation; the anti join reads
-    only the key columns of the stored table.
+    one is kept. The de-duplication is a map-side-combined aggregation, left out if the batch is
+    ``unique`` by its key; the anti join reads only the key columns of the stored table.
     """
-    fresh = batch.dropDuplicates(key)
-    return fresh.join(stored_keys.select(*key).distinct(), on=key, how="left_anti")
+    fresh = batch if unique else batch.dropDuplicates(key)
+    return fresh.join(stored_keys.select(*key), on=key, how="left_anti")
 
 
 # Identity keys: rows that arrived without one get m+1..m+k. The null-keyed rows are

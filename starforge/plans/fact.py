@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import one_per_key
 from starforge.operators.skew import hot_keys, split_join
 
 FACT_COLUMNS = ["diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "rating"]
@@ -16,7 +17,7 @@ FACT_COLUMNS = ["diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "r
 
 def distinct_entries(diary_entries: DataFrame) -> DataFrame:
     """One row per diary entry id (deliveries repeat entries as exact copies)."""
-    return diary_entries.dropDuplicates(["diary_entry_id"])
+    return one_per_key(diary_entries, "diary_entry_id")
 
 
 def classify_entries(

@@ -61,7 +61,9 @@ def write_staging(store: TableStore, src: dict[str, DataFrame], tag: str | None
     stage = staging_tables(src)
     added = {}
     for name in STAGING[:-1]:
-        added[name] = store.append_new_keys(name, stage[name], [WAREHOUSE_KEYS[name]], tag)
+        added[name] = store.append_new_keys(
+            name, stage[name], [WAREHOUSE_KEYS[name]], tag, unique=name == "stage_watched"
+        )
     added["stage_date"] = extend_dates(
         store, "stage_date", staging.observed_dates(src["watch_log"]), tag
     )
@@ -90,7 +92,7 @@ def load_dimension(
     stage_name, clean = cleaners(as_of)[name]
     key, stage = WAREHOUSE_KEYS[name], store.read(stage_name)
     if name == "dim_cast" or not store.exists(name):
-        return store.append_new_keys(name, clean(stage, stage), [key], tag)
+        return store.append_new_keys(name, clean(stage, stage), [key], tag, unique=True)
     stored = store.read(name).select(key)
     fresh = stage.join(stored, key, "left_anti").select(*stage.columns)
     store.append(name, clean(fresh, stage), tag)
@@ -117,10 +119,10 @@ def load_fact(
     classified = _classified_entries(store, diary_entries)
     added = {
         "fact_diary": store.append_new_keys(
-            "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag
+            "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag, unique=True
         ),
         QUARANTINE: store.append_new_keys(
-            QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"], tag
+            QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"], tag, unique=True
         ),
     }
     store.remove(store.folders(store.table_path(CLASSIFIED)))

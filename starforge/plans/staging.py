@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import calendar_columns
 from starforge.functions.text import trim_char
-from starforge.operators.keys import number_in_order
+from starforge.operators.keys import number_in_order, one_per_key
 from starforge.operators.reshape import ordered_array, rank_within, top_k_pivot
 
 # The four acting roles, matched exactly (case and blanks matter).
@@ -126,9 +126,7 @@ def stage_cast(credits: DataFrame, people: DataFrame) -> DataFrame:
 
 def stage_watched(diary_entries: DataFrame) -> DataFrame:
     """The rewatch and liked flags of every distinct diary entry."""
-    return diary_entries.select("diary_entry_id", "rewatch", "liked").dropDuplicates(
-        ["diary_entry_id"]
-    )
+    return one_per_key(diary_entries.select("diary_entry_id", "rewatch", "liked"), "diary_entry_id")
 
 
 def date_rows(dates: DataFrame, start: int = 1) -> DataFrame:

@@ -130,17 +130,19 @@ class TableStore:
         return self._write(name, df, True, None)
 
     def append_new_keys(
-        self, name: str, batch: DataFrame, key: list[str], tag: str | None = None
+        self, name: str, batch: DataFrame, key: list[str], tag: str | None = None, unique: bool = False
     ) -> int:
         """Insert-if-absent: append rows whose key is not stored; return how many.
 
+        A batch that is ``unique`` by its key already isn't de-duplicated again.
+
         The new rows are counted before the write and the plan's file listing of the
         stored table is fixed when it is built, so the append cannot see its own output.
         """
         if not self.exists(name):
-            fresh = batch.dropDuplicates(key)
+            fresh = batch if unique else batch.dropDuplicates(key)
         else:
-            fresh = new_keys_only(batch, self.read(name), key)
+            fresh = new_keys_only(batch, self.read(name), key, unique)
         self.append(name, fresh, tag)
         return self.count_last(name)
 
