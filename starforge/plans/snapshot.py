@@ -25,9 +25,8 @@ def build_snapshot(
 ) -> DataFrame:
     """Inner star join of the fact with the dimensions, in the snapshot's column order.
 
-    Join order follows the shuffle keys. The member join comes first: the fact is usually
-    already partitioned by member (its qualifying lookup), so that join moves only the
-    dimension. Then the viewing dimension (as large as the fact), then film. The member
+    Every join moves the rows joined so far, so the one that adds least comes first: the viewing
+    dimension (as large as the fact, with two flags), then member, then film. The member
     and film joins use ``split_join``, so the most active member and the blockbuster film
     are spread over many tasks; pass the hot key lists when they are known (for example from the
     raw diary) to skip finding them on the fact. Without ``dim_watched`` its flags are NULL, which
@@ -42,13 +41,13 @@ def build_snapshot(
         .join(dim_cast, F.col("film_id") == F.col("cast_id"), "inner")
         .drop("cast_id")
     )
-    with_member = split_join(fact, dim_member, "user_id", hot=hot_members)
     if dim_watched is None:
         unread = F.lit(None).cast("boolean")
-        with_watched = with_member.withColumns({"rewatch": unread, "liked": unread})
+        with_watched = fact.withColumns({"rewatch": unread, "liked": unread})
     else:
-        with_watched = with_member.join(dim_watched, "diary_entry_id", "inner")
-    joined = split_join(with_watched, film_cast, "film_id", hot=hot_films).join(
+        with_watched = fact.join(dim_watched, "diary_entry_id", "inner")
+    with_member = split_join(with_watched, dim_member, "user_id", hot=hot_members)
+    joined = split_join(with_member, film_cast, "film_id", hot=hot_films).join(
         F.broadcast(dim_date), "date_id", "inner"
     )
     age = completed_years(F.col("dob"), as_of_column(as_of)).alias("age")

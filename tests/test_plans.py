@@ -44,3 +44,31 @@ def test_per_film_report_shuffles_each_input_once(spark, data_dir):
     diary_scan = [line for line in plan.splitlines() if "diary_entries" in line and "PushedFilters" in line]
     assert diary_scan and all("IsNotNull(film_id)" in line for line in diary_scan), plan
     assert "overview" not in plan and "review_id" not in plan
+
+
+def test_snapshot_joins_the_viewing_flags_before_the_wide_dimensions(spark, data_dir):
+    star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
+    plan = star.tables["snapshot"]._jdf.queryExecution().optimizedPlan().toString()
+    # The tree lists the last join first.
+    keys = [key for line in plan.splitlines() if "Join Inner" in line
+            for key in ("(diary_entry_id", "(user_id", "(film_id") if key in line]
+    assert keys.index("(film_id") < keys.index("(user_id") < keys.index("(diary_entry_id"), plan
+
+
+def test_entries_are_deduplicated_by_more_tasks_the_more_there_are(spark, work_dir, monkeypatch):
+    monkeypatch.setattr("starforge.operators.keys.ROWS_PER_TASK", 10)
+    ids = spark.range(400).selectExpr("id % 390 AS diary_entry_id", "true AS rewatch", "false AS liked")
+    ids.write.parquet(f"{work_dir}/diary")
+    entries = staging.stage_watched(spark.read.parquet(f"{work_dir}/diary"))
+    assert entries.count() == 390 and entries.rdd.getNumPartitions() == 40
+
+
+def test_ingest_shuffles_whole_rows_once(spark, data_dir, work_dir):
+    from starforge.sources.ingest import classify_rows, conflicting_keys
+
+    diary = read_sources(spark, str(data_dir / "sf0.001"), ["diary_entries"])["diary_entries"]
+    keys = conflicting_keys(diary, ["diary_entry_id"])
+    keys.write.parquet(f"{work_dir}/keys")
+    stored = spark.read.schema(keys.schema).parquet(f"{work_dir}/keys")
+    plan = _plan(classify_rows(diary, ["diary_entry_id"], conflicts=stored))
+    assert plan.count("Exchange hashpartitioning") == 1, plan
