@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.skew import split_join
+from starforge.operators.skew import hot_keys, split_join
 from starforge.plans import load
 from starforge.sources.store import TableStore
 
@@ -26,6 +26,9 @@ BY_MEMBER = {
     "stage_member": "user_id", "dim_member": "user_id",
     load.QUARANTINE: "user_id", "snapshot": "user_id", "fact_diary": "user_id",
 }
+# Hold the requested members and their entries while they are erased: small tables whose size Spark
+# knows, so that the large ones needn't be shuffled.
+ASKED, THEIRS = "erased_members", "erased_entries"
 
 
 @dataclass
@@ -36,13 +39,16 @@ class Erasure:
     left: list[str] = field(default_factory=list)
 
 
-def entries_of(store: TableStore, members: DataFrame, diary_entries: DataFrame) -> DataFrame:
-    """The ids of all diary entries of ``members``, in the source or in a stored table."""
+def entries_of(store: TableStore, members: DataFrame, diary_entries: DataFrame, hot: list | None = None) -> DataFrame:
+    """The ids of all diary entries of ``members``, in the source or in a stored table.
+
+    ``hot`` lists the most active members, if they are known.
+    """
     known = [diary_entries] + [store.read(n) for n in (load.QUARANTINE, "snapshot", "fact_diary") if store.exists(n)]
     found = known[0].select("diary_entry_id", "user_id")
     for more in known[1:]:
         found = found.unionByName(more.select("diary_entry_id", "user_id"))
-    return split_join(found, members, "user_id", "left_semi").select("diary_entry_id").distinct()
+    return split_join(found, members, "user_id", "left_semi", hot=hot).select("diary_entry_id").distinct()
 
 
 def erase_members(
@@ -56,21 +62,25 @@ def erase_members(
     to finish the erasure. Members who stay in the source come back with the next load.
     """
     members = requested.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    entries = entries_of(store, members, diary_entries)
+    members = store.read_paths([store.replace(ASKED, members)])
+    # Few rows share an entry id, so only members can be hot.
+    hot = {"user_id": hot_keys(diary_entries, "user_id"), "diary_entry_id": []}
+    entries = store.read_paths([store.replace(THEIRS, entries_of(store, members, diary_entries, hot["user_id"]))])
     done = Erasure()
     for name, key in {**BY_ENTRY, **BY_MEMBER}.items():
         if not store.exists(name):
             continue
         stored, gone = store.read(name), entries if key == "diary_entry_id" else members
         before = after = stored.count()
-        if split_join(stored.select(key), gone, key, "left_semi").head(1):
-            kept = split_join(stored, gone, key, "left_anti").select(*stored.columns)
+        if split_join(stored.select(key), gone, key, "left_semi", hot=hot[key]).head(1):
+            kept = split_join(stored, gone, key, "left_anti", hot=hot[key]).select(*stored.columns)
             store.replace(name, kept)
             after = store.count(name)
         done.rows[name] = before, after
         done.left += store.drop_superseded(name)
     # What a load that stopped part way has left.
-    done.left += store.remove(store.folders(store.table_path(load.CLASSIFIED)))
+    for name in (load.CLASSIFIED, ASKED, THEIRS):
+        done.left += store.remove(store.folders(store.table_path(name)))
     if export_folder is not None:
         done.left += load.replace_export(store, export_folder)[1]
     return done
