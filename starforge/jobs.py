@@ -151,7 +151,9 @@ def _stored_dimension(spark, source_dir, name: str) -> DataFrame:
     if stage_name == "stage_date":
         load.extend_dates(store, "stage_date", staging.observed_dates(src["watch_log"]))
     else:
-        store.append_new_keys(stage_name, stage[stage_name], [load.WAREHOUSE_KEYS[stage_name]])
+        store.append_new_keys(
+            stage_name, stage[stage_name], [load.WAREHOUSE_KEYS[stage_name]], unique=stage_name == "stage_watched"
+        )
     load.load_dimension(store, name, REPORT_DATE)
     return store.read(name)
 
@@ -216,6 +218,11 @@ def warehouse_full_load(spark, source_dir):
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """A 128-bit digest of every row, all values and gaps included: wide tables are compared by it."""
+    return rows.select(F.unhex(F.md5(F.to_json(F.struct("*")))).alias("digest"))
+
+
 def warehouse_rerun_unchanged(spark, source_dir):
     """Load twice over the same sources; the second run must add and change nothing."""
     store = new_store(spark, "rerun")
@@ -229,7 +236,7 @@ def warehouse_rerun_unchanged(spark, source_dir):
     for name in load.WAREHOUSE:
         before = store.read_paths(first[name])
         after = store.read(name)
-        changed = before.exceptAll(after).count()
+        changed = row_digests(before).exceptAll(row_digests(after)).count()
         rows.append((name, first_counts[name], after.count(), changed))
     return spark.createDataFrame(
         rows, "table_name string, rows_first bigint, rows_second bigint, rows_changed bigint"
