@@ -46,8 +46,10 @@ def build_snapshot(
         with_watched = fact.withColumns({"rewatch": unread, "liked": unread})
     else:
         with_watched = fact.join(dim_watched, "diary_entry_id", "inner")
-    with_member = split_join(with_watched, dim_member, "user_id", hot=hot_members)
-    joined = split_join(with_member, film_cast, "film_id", hot=hot_films).join(
+    # Salted by the id alone, so that a report's joins move no column that it doesn't read.
+    salt_by = ["diary_entry_id"]
+    with_member = split_join(with_watched, dim_member, "user_id", hot=hot_members, salt_by=salt_by)
+    joined = split_join(with_member, film_cast, "film_id", hot=hot_films, salt_by=salt_by).join(
         F.broadcast(dim_date), "date_id", "inner"
     )
     age = completed_years(F.col("dob"), as_of_column(as_of)).alias("age")

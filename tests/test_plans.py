@@ -72,3 +72,11 @@ def test_ingest_shuffles_whole_rows_once(spark, data_dir, work_dir):
     stored = spark.read.schema(keys.schema).parquet(f"{work_dir}/keys")
     plan = _plan(classify_rows(diary, ["diary_entry_id"], conflicts=stored))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_reports_move_no_member_columns_that_they_do_not_read(spark, data_dir):
+    star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
+    assert star.hot_members and star.hot_films
+    plan = star.tables["snapshot"].groupBy("plan_name").count()._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Relation [" not in line and "LogicalRDD [" not in line]
+    assert not any("rating" in line or "email" in line for line in moved), plan
