@@ -35,7 +35,7 @@ def classify_entries(
     """
     members = member_keys.select("user_id").distinct().withColumn("_known", F.lit(True))
     day = dates.select(F.col("date").alias("watched_date"), "date_id")
-    lookup = split_join(entries, members, "user_id", "left", hot=hot_members)
+    lookup = split_join(entries, members, "user_id", "left", hot=hot_members, salt_by=["diary_entry_id"])
     joined = lookup.join(F.broadcast(day), "watched_date", "left")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_member"))
@@ -83,6 +83,19 @@ def build_fact(
     )
 
 
+def dated_entries(diary_entries: DataFrame, dates: DataFrame) -> DataFrame:
+    """Distinct entries with a film and a known date, as fact rows whose member wasn't looked up.
+
+    An inner join with the member dimension leaves the fact rows. Entries stay partitioned by their
+    id, so a table partitioned likewise joins them where they are.
+    """
+    day = dates.select(F.col("date").alias("watched_date"), "date_id")
+    entries = distinct_entries(diary_entries).where(F.col("film_id").isNotNull())
+    return entries.join(F.broadcast(day), "watched_date").select(
+        "diary_entry_id", "user_id", "film_id", F.col("film_id").alias("cast_id"), "date_id", "rating"
+    )
+
+
 def fact_reconciliation(
     diary_entries: DataFrame, member_keys: DataFrame, dates: DataFrame
 ) -> DataFrame:

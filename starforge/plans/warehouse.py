@@ -93,8 +93,10 @@ def build_star(
         hot_members,
     )
     tables["fact_diary"] = fact
+    # The snapshot's own join with the members leaves out entries without a known one.
     tables["snapshot"] = build_snapshot(
-        fact, tables["dim_member"], tables["dim_film"], tables["dim_cast"],
+        facts.dated_entries(src["diary_entries"], stage["stage_date"]),
+        tables["dim_member"], tables["dim_film"], tables["dim_cast"],
         tables["dim_watched"], tables["dim_date"], as_of, hot_members, hot_films,
     )
     return Star(stage, tables, fills, hot_members, hot_films)

@@ -80,3 +80,9 @@ def test_reports_move_no_member_columns_that_they_do_not_read(spark, data_dir):
     plan = star.tables["snapshot"].groupBy("plan_name").count()._jdf.queryExecution().optimizedPlan().toString()
     moved = [line for line in plan.splitlines() if "Relation [" not in line and "LogicalRDD [" not in line]
     assert not any("rating" in line or "email" in line for line in moved), plan
+
+
+def test_snapshot_looks_members_up_once(spark, data_dir):
+    star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
+    plan = star.tables["snapshot"]._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join" in line and "(user_id" in line for line in plan.splitlines()) == 1, plan
