@@ -79,7 +79,7 @@ def erase_members(
         done.rows[name] = before, after
         done.left += store.drop_superseded(name)
     # What a load that stopped part way has left.
-    for name in (load.CLASSIFIED, ASKED, THEIRS):
+    for name in (ASKED, THEIRS):
         done.left += store.remove(store.folders(store.table_path(name)))
     if export_folder is not None:
         done.left += load.replace_export(store, export_folder)[1]

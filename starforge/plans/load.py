@@ -34,8 +34,6 @@ STAGING = ["stage_member", "stage_film", "stage_cast", "stage_watched", "stage_d
 DIMENSIONS = ["dim_member", "dim_film", "dim_cast", "dim_watched", "dim_date"]
 WAREHOUSE = DIMENSIONS + ["fact_diary", "snapshot"]
 QUARANTINE = "fact_quarantine"
-# Holds the entries of one load while its fact rows are written.
-CLASSIFIED = "classified_entries"
 
 DATE_SCHEMA = WAREHOUSE_SCHEMAS["dim_date"]
 
@@ -99,42 +97,42 @@ def load_dimension(
     return store.count_last(name)
 
 
-def _classified_entries(store: TableStore, diary_entries: DataFrame) -> DataFrame:
-    """Entries for the fact or its quarantine, stored once for both, as they take the load's largest shuffles."""
-    classified = facts.classify_entries(
-        facts.distinct_entries(diary_entries),
-        store.read("stage_member").select("user_id"),
-        store.read("dim_date"),
-        hot_keys(diary_entries, "user_id"),
-    )
-    reason = F.col("reason")
-    path = store.replace(CLASSIFIED, classified.where(reason.isNull() | (reason == F.lit("null_film"))))
-    return store.read_paths([path])
+def fact_tables(store: TableStore, diary_entries: DataFrame, only_new: bool) -> dict[str, DataFrame]:
+    """Rows for the fact and for its quarantine; with ``only_new`` those whose entry isn't stored there.
+
+    Copies of an entry are exact, so entries with and without a film are parted first: each table's
+    shuffles then move only the columns it holds. Stored entries are left out before their members
+    are looked up.
+    """
+    members, dates = store.read("stage_member").select("user_id"), store.read("dim_date")
+    hot = hot_keys(diary_entries, "user_id")
+    film = F.col("film_id")
+    out = {}
+    for name, part, rows in [
+        ("fact_diary", film.isNotNull(), facts.fact_rows), (QUARANTINE, film.isNull(), facts.quarantine_rows)
+    ]:
+        entries = facts.distinct_entries(diary_entries.where(part))
+        if only_new and store.exists(name):
+            entries = entries.join(store.read(name).select("diary_entry_id"), "diary_entry_id", "left_anti")
+        out[name] = rows(facts.classify_entries(entries, members, dates, hot))
+    return out
 
 
 def load_fact(
     store: TableStore, diary_entries: DataFrame, tag: str | None = None
 ) -> dict[str, int]:
     """Append new qualifying entries to the fact and entries without a film to quarantine."""
-    classified = _classified_entries(store, diary_entries)
-    added = {
-        "fact_diary": store.append_new_keys(
-            "fact_diary", facts.fact_rows(classified), ["diary_entry_id"], tag, unique=True
-        ),
-        QUARANTINE: store.append_new_keys(
-            QUARANTINE, facts.quarantine_rows(classified), ["diary_entry_id"], tag, unique=True
-        ),
-    }
-    store.remove(store.folders(store.table_path(CLASSIFIED)))
+    added = {}
+    for name, rows in fact_tables(store, diary_entries, only_new=True).items():
+        store.append(name, rows, tag)
+        added[name] = store.count_last(name)
     return added
 
 
 def replace_fact(store: TableStore, diary_entries: DataFrame) -> None:
     """Replace the fact and its quarantine by what ``diary_entries`` alone give."""
-    classified = _classified_entries(store, diary_entries)
-    store.replace("fact_diary", facts.fact_rows(classified))
-    store.replace(QUARANTINE, facts.quarantine_rows(classified))
-    store.remove(store.folders(store.table_path(CLASSIFIED)))
+    for name, rows in fact_tables(store, diary_entries, only_new=False).items():
+        store.replace(name, rows)
 
 
 def stored_snapshot_rows(store: TableStore, fact: DataFrame, as_of) -> DataFrame:

@@ -118,7 +118,7 @@ class TableStore:
         label = f"{tag}-{uuid.uuid4().hex[:8]}" if tag else uuid.uuid4().hex[:12]
         path = f"{self.table_path(name)}/v{version:06d}-b{seq:06d}-{label}"
         _written.add(path)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:

@@ -86,3 +86,14 @@ def test_snapshot_looks_members_up_once(spark, data_dir):
     star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
     plan = star.tables["snapshot"]._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Join" in line and "(user_id" in line for line in plan.splitlines()) == 1, plan
+
+
+def test_fact_load_moves_no_columns_of_the_quarantine(spark, data_dir, work_dir):
+    from starforge.plans import load
+    from starforge.sources.store import TableStore
+
+    src, store = read_sources(spark, str(data_dir / "sf0.001")), TableStore(spark, work_dir)
+    load.write_staging(store, src)
+    load.load_dimension(store, "dim_date", None)
+    plan = _plan(load.fact_tables(store, src["diary_entries"], only_new=True)["fact_diary"])
+    assert "review_id" not in plan and "logged_date" not in plan, plan
