@@ -16,17 +16,41 @@ from starforge.plans.warehouse import staging_tables
 from starforge.sources.schemas import SNAPSHOT_COLUMNS
 from starforge.sources.store import TableStore
 
+# Bits of the filter that picks the entries to compare. It takes 8 MB, whatever the tables' size.
+FILTER_BITS = 1 << 26
+
 CHANGES = "snapshot_changes"
 NEXT_SNAPSHOT = "next_snapshot"
 
 
+def rows_that_may_differ(before: DataFrame, after: DataFrame, key: str, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables without most of the rows that are equal in them.
+
+    Digests of the rows are compared, and each key whose digests differ sets one bit of a filter. Rows
+    whose key meets a set bit stay, in both tables alike, so every row that differs does.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*names))))
+    pair = before.select(key, digest.alias("old")).join(after.select(key, digest.alias("new")), key, "full")
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))")
+    marks = pair.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        found = rows.withColumn("word", word).join(F.broadcast(marks), "word")
+        return found.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+    return marked(before), marked(after)
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per entry whose snapshot rows differ: added, removed, or changed in which columns.
 
-    NULL equals only NULL, and a value replaced by an equal one is no change.
+    NULL equals only NULL, and a value replaced by an equal one is no change. Only rows that may differ
+    are moved whole.
     """
     key = "diary_entry_id"
     names = [c for c, _ in SNAPSHOT_COLUMNS if c != key]
+    before, after = rows_that_may_differ(before, after, key, names)
     pair = before.select(key, F.struct(*names).alias("old")).join(after.select(key, F.struct(*names).alias("new")), key, "full")
     differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in names]
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

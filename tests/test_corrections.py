@@ -6,7 +6,7 @@ import pytest
 
 from starforge.plans import load
 from starforge.plans.history import extend_member_history, member_versions, viewings_by_version
-from starforge.plans.sync import synchronise
+from starforge.plans.sync import rows_that_may_differ, synchronise
 from starforge.sources.store import TableStore
 from tests.hand_data import D, frame, hand_sources
 
@@ -64,3 +64,10 @@ def test_a_corrected_delivery_replaces_what_was_stored(spark, work_dir, monkeypa
         assert len(store.folders(store.table_path(name))) == 1
     assert len(store.folders(exports)) == 1
     assert synchronise(store, corrected, DAYS[2]).count() == 0
+
+
+def test_only_rows_that_may_differ_are_compared_whole(spark):
+    before = spark.range(2000).selectExpr("id", "if(id % 7 = 0, NULL, id) AS a", "'x' AS b")
+    after = before.where("id != 5").selectExpr("id", "if(id = 7, 7, a) AS a", "if(id = 9, '', b) AS b")
+    old, new = rows_that_may_differ(before, after, "id", ["a", "b"])
+    assert {r.id for r in old.collect()} == {5, 7, 9} and {r.id for r in new.collect()} == {7, 9}
