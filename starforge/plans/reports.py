@@ -298,23 +298,27 @@ def member_year_in_review(snapshot: DataFrame) -> DataFrame:
     viewings it holds. Of equal favourites the smallest text wins; an unknown director, like a
     genre without a name, is none.
     """
-    part = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
-    genres = F.transform(F.coalesce(F.array_distinct("genre_name"), F.array()), lambda g: part("genre", g))
-    parts = F.concat(F.array(part("day", F.unix_date("date")), part("director", F.col("director"))), genres)
-    counts = snapshot.select("user_id", "year", "runtime", F.inline(parts)).groupBy("user_id", "year", "kind", "value").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("runtime").alias("minutes")
-    )
+    # A viewing has several parts, so they are kept small: kinds are numbers, and only days have minutes.
+    day, director, genre = range(3)
+
+    def part(kind: int, value: Column, minutes: Column = F.lit(None)) -> Column:
+        return F.struct(
+            F.lit(kind).cast("byte").alias("kind"), value.cast("string").alias("value"), minutes.cast("long").alias("minutes")
+        )
 
-    def of(kind: str, column: str | Column) -> Column:
-        return F.when(F.col("kind") == kind, column if isinstance(column, Column) else F.col(column))
+    genres = F.transform(F.coalesce(F.array_distinct("genre_name"), F.array()), lambda g: part(genre, g))
+    parts = F.concat(F.array(part(day, F.unix_date("date"), F.col("runtime")), part(director, F.col("director"))), genres)
+    counts = snapshot.select("user_id", "year", F.inline(parts)).groupBy("user_id", "year", "kind", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("minutes").alias("minutes")
+    )
 
-    def favourite(kind: str, nobody: str) -> Column:
+    def favourite(kind: int, nobody: str) -> Column:
         competes = (F.col("kind") == kind) & F.col("value").isNotNull() & (F.col("value") != nobody)
         return F.min_by("value", F.when(competes, F.struct(-F.col("rows"), F.col("value"))))
 
     return counts.groupBy("user_id", "year").agg(
-        F.sum(of("day", "minutes")).alias("minutes"),
-        favourite("genre", "").alias("top_genre"),
-        favourite("director", "Unknown").alias("top_director"),
-        _longest_run(F.collect_list(of("day", F.col("value").cast("int")))).alias("longest_streak"),
+        F.sum("minutes").alias("minutes"),
+        favourite(genre, "").alias("top_genre"),
+        favourite(director, "Unknown").alias("top_director"),
+        _longest_run(F.collect_list(F.when(F.col("kind") == day, F.col("value").cast("int")))).alias("longest_streak"),
     )

@@ -46,3 +46,14 @@ def test_film_rating_vs_popularity_counts_each_entry_once(spark):
     assert never.diary_avg_rating is None and never.rating_gap is None
     assert (unnamed.entries, unnamed.watch_marks, unnamed.diary_avg_rating) == (1, 1, 2.5)
     assert unnamed.film_name is None and unnamed.rating_gap is None
+
+
+def test_recap_counts_small_parts(spark):
+    from starforge.plans.reports import member_year_in_review
+
+    rows = spark.sql(
+        "SELECT 1L AS user_id, 2020 AS year, DATE'2020-01-01' AS date, 90 AS runtime, 'Ann' AS director, array('Drama') AS genre_name"
+    )
+    recap = member_year_in_review(rows)
+    assert "kind#" in (plan := recap._jdf.queryExecution().analyzed().toString()) and "as tinyint" in plan
+    assert [tuple(r) for r in recap.collect()] == [(1, 2020, 90, "Drama", "Ann", 1)]
