@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.operators.skew import hot_keys_by_column
 from starforge.plans import fact as facts
 from starforge.plans import staging
 from starforge.plans.snapshot import build_snapshot
@@ -82,8 +83,8 @@ def append_fact_stream(
         classified = _classified(batch, store)
         # A restart may repeat a batch after a stop between the writes, and a batch load may
         # have stored some entries before; each table takes only the keys it lacks.
-        store.append_new_keys("fact_quarantine", facts.quarantine_rows(classified), ["diary_entry_id"])
-        store.append_new_keys("fact_diary", facts.fact_rows(classified), ["diary_entry_id"])
+        store.append_new_keys("fact_quarantine", facts.quarantine_rows(classified), ["diary_entry_id"], unique=True)
+        store.append_new_keys("fact_diary", facts.fact_rows(classified), ["diary_entry_id"], unique=True)
         batch.unpersist()
 
     query = (
@@ -107,12 +108,14 @@ def append_snapshot_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         fact = facts.fact_rows(_classified(batch, store)).persist()
+        hot = hot_keys_by_column(fact, ["user_id", "film_id"])
         rows = build_snapshot(
             fact,
             store.read("dim_member"), store.read("dim_film"), store.read("dim_cast"),
-            store.read("dim_watched"), store.read("dim_date"), as_of,
+            store.read("dim_watched"), store.read("dim_date"), as_of, hot["user_id"], hot["film_id"],
         )
-        store.append_new_keys("snapshot", rows, ["diary_entry_id"])
+        # The stream holds each entry once, and every dimension has one row per key.
+        store.append_new_keys("snapshot", rows, ["diary_entry_id"], unique=True)
         fact.unpersist()
         batch.unpersist()
 

@@ -106,3 +106,14 @@ def test_a_stream_over_a_loaded_fact_adds_nothing_twice(spark, data_dir, work_di
         streams.read_stream(spark, str(data_dir / "odd"), "diary_entries"), store, f"{work_dir}/progress"
     )
     assert (store.count("fact_diary"), store.count("fact_quarantine")) == before
+
+
+def test_streamed_snapshot_rows_are_joined_once(spark, data_dir, monkeypatch):
+    """Frequent members and films are found on the fact rows, not by running the joins beforehand."""
+    from starforge import jobs
+    from starforge.operators import skew
+
+    counted, find = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda df, *args: counted.append(df.columns) or find(df, *args))
+    assert jobs.diary_stream_snapshot_append(spark, str(data_dir / "sf0.001")).count()
+    assert not any("rewatch" in columns and "date_id" in columns for columns in counted), counted
