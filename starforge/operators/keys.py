@@ -21,8 +21,19 @@ def number_in_order(
     return df.withColumn(name, (F.row_number().over(w) - 1 + start_col).cast("long"))
 
 
-# Rows that one task de-duplicates in memory.
+# Rows that one task de-duplicates in memory, and those it may get before rows are dealt to more than MANY_PARTS.
 ROWS_PER_TASK = 500_000
+MOST_ROWS_PER_TASK = 2_000_000
+
+# Up to this many parts, a task that deals out rows writes each to its part's file at once. For more, it
+# first sorts all rows of its file split in memory, or spills them.
+MANY_PARTS = 200
+
+
+def parts_for(rows: int, session_parts: int) -> int:
+    """How many parts ``rows`` are dealt to, so that neither dealing nor de-duplicating fills a task's memory."""
+    parts = max(session_parts, math.ceil(rows / ROWS_PER_TASK))
+    return min(parts, max(MANY_PARTS, math.ceil(rows / MOST_ROWS_PER_TASK)))
 
 
 def one_per_key(table: DataFrame, key: str) -> DataFrame:
@@ -31,9 +42,8 @@ def one_per_key(table: DataFrame, key: str) -> DataFrame:
     Combining rows before the shuffle would hold nearly all rows of a file in memory and save
     nothing, so they are dealt out first, to more tasks the more rows the table has.
     """
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    parts = max(parts, math.ceil(table.count() / ROWS_PER_TASK))
-    return table.repartition(parts, key).dropDuplicates([key])
+    session_parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return table.repartition(parts_for(table.count(), session_parts), key).dropDuplicates([key])
 
 
 def new_keys_only(

@@ -63,6 +63,14 @@ def test_entries_are_deduplicated_by_more_tasks_the_more_there_are(spark, work_d
     assert entries.count() == 390 and entries.rdd.getNumPartitions() == 40
 
 
+def test_entries_are_dealt_to_no_more_tasks_than_can_be_written_unsorted(spark, work_dir, monkeypatch):
+    monkeypatch.setattr("starforge.operators.keys.ROWS_PER_TASK", 1)
+    ids = spark.range(400).selectExpr("id % 390 AS diary_entry_id", "true AS rewatch", "false AS liked")
+    ids.write.parquet(f"{work_dir}/diary")
+    entries = staging.stage_watched(spark.read.parquet(f"{work_dir}/diary"))
+    assert entries.count() == 390 and entries.rdd.getNumPartitions() == 200
+
+
 def test_ingest_shuffles_whole_rows_once(spark, data_dir, work_dir):
     from starforge.sources.ingest import classify_rows, conflicting_keys
 
