@@ -185,6 +185,25 @@ def replace_export(store: TableStore, folder: str) -> tuple[str, list[str]]:
     return export_snapshot(store, folder), store.remove(earlier)
 
 
+def load_star(
+    store: TableStore,
+    src: dict[str, DataFrame],
+    as_of: dt.date | str | None = REPORT_DATE,
+    after_step: Callable[[str], None] | None = None,
+    tag: str | None = None,
+) -> dict[str, int]:
+    """The steps of a load that come before the snapshot: staging, dimensions and fact."""
+    done = after_step or (lambda step: None)
+    added = write_staging(store, src, tag)
+    done("staging")
+    for name in DIMENSIONS:
+        added[name] = load_dimension(store, name, as_of, tag)
+        done(name)
+    added.update(load_fact(store, src["diary_entries"], tag))
+    done("fact_diary")
+    return added
+
+
 def full_load(
     store: TableStore,
     src: dict[str, DataFrame],
@@ -200,19 +219,8 @@ def full_load(
     ``after_step`` is called with each finished step's name (progress reporting, or a
     drill that stops the load part way).
     """
-    added: dict[str, int] = {}
-
-    def done(step: str) -> None:
-        if after_step is not None:
-            after_step(step)
-
-    added.update(write_staging(store, src, tag))
-    done("staging")
-    for name in DIMENSIONS:
-        added[name] = load_dimension(store, name, as_of, tag)
-        done(name)
-    added.update(load_fact(store, src["diary_entries"], tag))
-    done("fact_diary")
+    done = after_step or (lambda step: None)
+    added = load_star(store, src, as_of, after_step, tag)
     added["snapshot"] = load_snapshot(store, as_of, tag)
     done("snapshot")
     if export_folder is not None:
