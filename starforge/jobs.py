@@ -301,7 +301,7 @@ def not_null_violations(spark, source_dir):
     src = read_sources(spark, source_dir)
     star = build_star(src)
     classified = facts.classify_entries(
-        facts.distinct_entries(src["diary_entries"]),
+        facts.entries_by_member(src["diary_entries"], star.hot_members),
         star.staging["stage_member"].select("user_id"), star.staging["stage_date"], star.hot_members,
     )
     return required_violations(facts.qualified_rows(classified), star.tables["snapshot"])

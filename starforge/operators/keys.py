@@ -36,14 +36,17 @@ def parts_for(rows: int, session_parts: int) -> int:
     return min(parts, max(MANY_PARTS, math.ceil(rows / MOST_ROWS_PER_TASK)))
 
 
-def one_per_key(table: DataFrame, key: str) -> DataFrame:
+def one_per_key(table: DataFrame, key: str, dealt_by: list[str] | None = None) -> DataFrame:
     """One row per ``key`` (any one of equal keys) of a stored table in which few keys repeat.
 
     Combining rows before the shuffle would hold nearly all rows of a file in memory and save
-    nothing, so they are dealt out first, to more tasks the more rows the table has.
+    nothing, so they are dealt out first, to more tasks the more rows the table has. If rows of equal
+    keys are copies, they can be dealt out by other columns, which a later join then needs not do.
     """
+    by = dealt_by or [key]
     session_parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return table.repartition(parts_for(table.count(), session_parts), key).dropDuplicates([key])
+    dealt = table.repartition(parts_for(table.count(), session_parts), *by)
+    return dealt.dropDuplicates(list(dict.fromkeys([*by, key])))
 
 
 def new_keys_only(

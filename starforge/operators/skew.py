@@ -57,6 +57,24 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
 
 # Upper bound on salts per hot key; the default follows the session's shuffle partitions.
 MAX_SALTS = 1024
+SALT = "_salt"
+
+
+def default_salts(df: DataFrame) -> int:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2, min(parts, MAX_SALTS))
+
+
+def with_salt(
+    big: DataFrame, key: str, how: str, hot: list, salts: int | None = None, salt_by: list[str] | None = None
+) -> DataFrame:
+    """``big`` with the salts that ``split_join`` gives its rows; unchanged if that join needs none."""
+    if not hot and how in ("inner", "left_semi"):
+        return big
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    basis = [F.col(c) for c in (salt_by or big.columns)]
+    spread = F.pmod(F.xxhash64(*basis), F.lit(salts or default_salts(big)))
+    return big.withColumn(SALT, F.when(F.col(key).isNull() | is_hot, spread).otherwise(F.lit(0)).cast("int"))
 
 
 def split_join(
@@ -77,22 +95,17 @@ def split_join(
     at most) and keeps one copy of every other row. One join on (key, salt) then handles
     everything: no branch of the plan is computed twice. ``how`` is inner, left,
     left_semi or left_anti. Joins that keep unmatched rows spread those with a NULL key, too.
+    A ``big`` that has its salts already (``with_salt`` with the same ``how``, ``hot`` and ``salts``) keeps them.
     """
     if hot is None:
         hot = hot_keys(big, key, min_share)
     if not hot and how in ("inner", "left_semi"):
         return big.join(small, key, how)
-    if salts is None:
-        parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        salts = max(2, min(parts, MAX_SALTS))
+    salts = salts or default_salts(big)
+    salted_big = big if SALT in big.columns else with_salt(big, key, how, hot, salts, salt_by)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    basis = [F.col(c) for c in (salt_by or big.columns)]
-    salted_big = big.withColumn(
-        "_salt",
-        F.when(F.col(key).isNull() | is_hot, F.pmod(F.xxhash64(*basis), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-    )
     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
         F.array(F.lit(0))
     )
-    salted_small = small.withColumn("_salt", F.explode(spread))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    salted_small = small.withColumn(SALT, F.explode(spread))
+    return salted_big.join(salted_small, [key, SALT], how).drop(SALT)

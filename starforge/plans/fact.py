@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import one_per_key
-from starforge.operators.skew import hot_keys, split_join
+from starforge.operators.skew import SALT, hot_keys, split_join, with_salt
 
 FACT_COLUMNS = ["diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "rating"]
 
@@ -20,6 +20,16 @@ def distinct_entries(diary_entries: DataFrame) -> DataFrame:
     return one_per_key(diary_entries, "diary_entry_id")
 
 
+def entries_by_member(diary_entries: DataFrame, hot_members: list, how: str = "left") -> DataFrame:
+    """One row per diary entry id, dealt out as the member lookup needs them.
+
+    Copies of an entry name the same member, so they meet there, too, and entries are moved once for
+    both steps. ``how`` is the kind of the lookup's join.
+    """
+    salted = with_salt(diary_entries, "user_id", how, hot_members, salt_by=["diary_entry_id"])
+    return one_per_key(salted, "diary_entry_id", [c for c in ("user_id", SALT) if c in salted.columns])
+
+
 def classify_entries(
     entries: DataFrame,
     member_keys: DataFrame,
@@ -78,22 +88,21 @@ def build_fact(
     dates: DataFrame,
     hot_members: list | None = None,
 ) -> DataFrame:
-    return fact_rows(
-        classify_entries(distinct_entries(diary_entries), member_keys, dates, hot_members)
-    )
+    hot = hot_keys(diary_entries, "user_id") if hot_members is None else hot_members
+    return fact_rows(classify_entries(entries_by_member(diary_entries, hot), member_keys, dates, hot))
 
 
-def dated_entries(diary_entries: DataFrame, dates: DataFrame) -> DataFrame:
-    """Distinct entries with a film and a known date, as fact rows whose member wasn't looked up.
+def dated_entries(diary_entries: DataFrame, dates: DataFrame, hot_members: list) -> DataFrame:
+    """Distinct entries with a film and a known date, with their viewing flags; members weren't looked up.
 
-    An inner join with the member dimension leaves the fact rows. Entries stay partitioned by their
-    id, so a table partitioned likewise joins them where they are.
+    An inner ``split_join`` with the member dimension leaves the fact's entries and finds them where
+    they are.
     """
     day = dates.select(F.col("date").alias("watched_date"), "date_id")
-    entries = distinct_entries(diary_entries).where(F.col("film_id").isNotNull())
-    return entries.join(F.broadcast(day), "watched_date").select(
-        "diary_entry_id", "user_id", "film_id", F.col("film_id").alias("cast_id"), "date_id", "rating"
-    )
+    known = diary_entries.where(F.col("film_id").isNotNull() & F.col("user_id").isNotNull())
+    entries = entries_by_member(known, hot_members, "inner")
+    dated = entries.join(F.broadcast(day), "watched_date").withColumn("cast_id", F.col("film_id"))
+    return dated.drop("watched_date", "logged_date", "review_id")
 
 
 def fact_reconciliation(
@@ -101,5 +110,5 @@ def fact_reconciliation(
 ) -> DataFrame:
     """Every distinct entry that is not a fact row, with its one reason."""
     hot = hot_keys(diary_entries, "user_id")
-    classified = classify_entries(distinct_entries(diary_entries), member_keys, dates, hot)
+    classified = classify_entries(entries_by_member(diary_entries, hot), member_keys, dates, hot)
     return classified.where(F.col("reason").isNotNull()).select("diary_entry_id", "reason")

@@ -29,8 +29,8 @@ def build_snapshot(
     dimension (as large as the fact, with two flags), then member, then film. The member
     and film joins use ``split_join``, so the most active member and the blockbuster film
     are spread over many tasks; pass the hot key lists when they are known (for example from the
-    raw diary) to skip finding them on the fact. Without ``dim_watched`` its flags are NULL, which
-    saves a join as large as the fact: every diary entry has its row there. A fact row's cast id is its film id (the cast dimension
+    raw diary) to skip finding them on the fact. Without ``dim_watched`` the fact rows bring its flags
+    themselves, which saves a join as large as the fact. A fact row's cast id is its film id (the cast dimension
     is keyed by film), so the film and cast dimensions are joined to each other first and
     meet the fact in one join: the fact is shuffled once for both, and that join stays free
     to be split where the blockbuster makes a partition skewed. The date dimension (one
@@ -41,11 +41,7 @@ def build_snapshot(
         .join(dim_cast, F.col("film_id") == F.col("cast_id"), "inner")
         .drop("cast_id")
     )
-    if dim_watched is None:
-        unread = F.lit(None).cast("boolean")
-        with_watched = fact.withColumns({"rewatch": unread, "liked": unread})
-    else:
-        with_watched = fact.join(dim_watched, "diary_entry_id", "inner")
+    with_watched = fact if dim_watched is None else fact.join(dim_watched, "diary_entry_id", "inner")
     # Salted by the id alone, so that a report's joins move no column that it doesn't read.
     salt_by = ["diary_entry_id"]
     with_member = split_join(with_watched, dim_member, "user_id", hot=hot_members, salt_by=salt_by)

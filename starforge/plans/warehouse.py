@@ -10,8 +10,9 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starforge.operators.impute import FillValue
+from starforge.operators.impute import FillValue, apply_fills
 from starforge.operators.skew import hot_keys_by_column
 from starforge.plans import dimensions as dims
 from starforge.plans import fact as facts
@@ -75,8 +76,9 @@ def build_star(
     The cleaning statistics read each staging dimension once more than the final plan
     does; ``persist_staging`` checkpoints the dimension-sized staging frames (members, films,
     cast) so those passes do not redo the staging joins. They belong to this build alone: the
-    next one reads the sources afresh. Without ``viewing_flags`` the viewing dimension, which is as
-    large as the diary, is neither cleaned nor joined, and the snapshot's rewatch and liked are NULL.
+    next one reads the sources afresh. The snapshot takes the viewing flags from the entries themselves
+    and fills them as the viewing dimension does. Without ``viewing_flags`` that dimension, which is as
+    large as the diary, isn't cleaned, and the snapshot's rewatch and liked are NULL.
     """
     stage = staging_tables(src)
     if persist_staging:
@@ -94,9 +96,13 @@ def build_star(
     )
     tables["fact_diary"] = fact
     # The snapshot's own join with the members leaves out entries without a known one.
+    entries = facts.dated_entries(src["diary_entries"], stage["stage_date"], hot_members)
+    if viewing_flags:
+        entries = apply_fills(entries, fills["dim_watched"])
+    else:
+        entries = entries.withColumns({flag: F.lit(None).cast("boolean") for flag in ("rewatch", "liked")})
     tables["snapshot"] = build_snapshot(
-        facts.dated_entries(src["diary_entries"], stage["stage_date"]),
-        tables["dim_member"], tables["dim_film"], tables["dim_cast"],
-        tables["dim_watched"], tables["dim_date"], as_of, hot_members, hot_films,
+        entries, tables["dim_member"], tables["dim_film"], tables["dim_cast"], None, tables["dim_date"],
+        as_of, hot_members, hot_films,
     )
     return Star(stage, tables, fills, hot_members, hot_films)

@@ -49,10 +49,24 @@ def test_per_film_report_shuffles_each_input_once(spark, data_dir):
 def test_snapshot_joins_the_viewing_flags_before_the_wide_dimensions(spark, data_dir):
     star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
     plan = star.tables["snapshot"]._jdf.queryExecution().optimizedPlan().toString()
-    # The tree lists the last join first.
+    # The tree lists the last join first. The flags come with the entries, so no join by entry is left.
     keys = [key for line in plan.splitlines() if "Join Inner" in line
             for key in ("(diary_entry_id", "(user_id", "(film_id") if key in line]
-    assert keys.index("(film_id") < keys.index("(user_id") < keys.index("(diary_entry_id"), plan
+    assert keys.index("(film_id") < keys.index("(user_id") and "(diary_entry_id" not in keys, plan
+
+
+def test_report_moves_entries_once_for_copies_members_and_flags(spark, data_dir):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # plan as if members and films were too large to broadcast
+    try:
+        star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
+        plan = _plan(star.tables["snapshot"].groupBy("date").agg({"liked": "count"}))
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("diary_entries.parquet") == 1, plan
+    assert plan.count("Exchange hashpartitioning(user_id") == 2, plan  # the entries and the members
+    assert "Exchange hashpartitioning(diary_entry_id" not in plan, plan
 
 
 def test_entries_are_deduplicated_by_more_tasks_the_more_there_are(spark, work_dir, monkeypatch):

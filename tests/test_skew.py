@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from starforge.operators.skew import hot_keys, hot_keys_by_column, split_join
+from starforge.plans.fact import entries_by_member
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,15 @@ def test_rows_without_a_key_are_kept_when_no_key_is_hot(frames, how):
     plain = Counter(map(tuple, big.join(small, "k", how).select("id", "k").collect()))
     salted = split_join(big, small, "k", how, hot=[], salts=16).select("id", "k")
     assert Counter(map(tuple, salted.collect())) == plain
+
+
+@pytest.mark.parametrize("hot", [[], [7]])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_of_entries_meet_where_members_are_looked_up(frames, how, hot):
+    big, small = frames
+    entries = big.select(big.id.alias("diary_entry_id"), big.k.alias("user_id"))
+    members = small.withColumnRenamed("k", "user_id")
+    plain = Counter(map(tuple, entries.join(members, "user_id", how).collect()))
+    dealt = entries_by_member(entries.unionByName(entries), hot, how)
+    found = split_join(dealt, members, "user_id", how, hot=hot).select("user_id", "diary_entry_id", "name")
+    assert Counter(map(tuple, found.collect())) == plain
