@@ -111,9 +111,12 @@ def fact_tables(store: TableStore, diary_entries: DataFrame, only_new: bool) ->
     for name, part, rows in [
         ("fact_diary", film.isNotNull(), facts.fact_rows), (QUARANTINE, film.isNull(), facts.quarantine_rows)
     ]:
-        entries = facts.distinct_entries(diary_entries.where(part))
+        entries = diary_entries.where(part)
         if only_new and store.exists(name):
-            entries = entries.join(store.read(name).select("diary_entry_id"), "diary_entry_id", "left_anti")
+            stored = store.read(name).select("diary_entry_id")
+            entries = facts.distinct_entries(entries).join(stored, "diary_entry_id", "left_anti")
+        else:
+            entries = facts.entries_by_member(entries, hot)
         out[name] = rows(facts.classify_entries(entries, members, dates, hot))
     return out
 

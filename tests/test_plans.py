@@ -1,8 +1,11 @@
 """Plan shape: filters and projections reach the scan; no row-at-a-time Python."""
 
+import pytest
+
 from starforge.plans.warehouse import build_star
 from starforge.sources.catalog import read_sources
 from starforge.plans import staging
+from tests.hand_data import hand_sources
 
 
 def _plan(df) -> str:
@@ -55,20 +58,33 @@ def test_snapshot_joins_the_viewing_flags_before_the_wide_dimensions(spark, data
     assert keys.index("(film_id") < keys.index("(user_id") and "(diary_entry_id" not in keys, plan
 
 
-def test_report_moves_entries_once_for_copies_members_and_flags(spark, data_dir):
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Plans as if every table were too large to broadcast."""
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
-    spark.conf.set(key, "-1")  # plan as if members and films were too large to broadcast
-    try:
-        star = build_star(read_sources(spark, str(data_dir / "sf0.001")))
-        plan = _plan(star.tables["snapshot"].groupBy("date").agg({"liked": "count"}))
-    finally:
-        spark.conf.set(key, before)
-    assert plan.count("diary_entries.parquet") == 1, plan
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_report_moves_entries_once_for_copies_members_and_flags(spark, no_broadcasts):
+    plan = _plan(build_star(hand_sources(spark)).tables["snapshot"].groupBy("date").agg({"liked": "count"}))
     assert plan.count("Exchange hashpartitioning(user_id") == 2, plan  # the entries and the members
     assert "Exchange hashpartitioning(diary_entry_id" not in plan, plan
 
 
+def test_first_fact_load_moves_entries_once(spark, work_dir, no_broadcasts):
+    from starforge.plans import load
+    from starforge.sources.store import TableStore
+
+    src, store = hand_sources(spark), TableStore(spark, work_dir)
+    load.write_staging(store, src)
+    load.load_dimension(store, "dim_date", None)
+    plan = _plan(load.fact_tables(store, src["diary_entries"], only_new=True)["fact_diary"])
+    assert "Exchange hashpartitioning(diary_entry_id" not in plan, plan
+
+
 def test_entries_are_deduplicated_by_more_tasks_the_more_there_are(spark, work_dir, monkeypatch):
     monkeypatch.setattr("starforge.operators.keys.ROWS_PER_TASK", 10)
     ids = spark.range(400).selectExpr("id % 390 AS diary_entry_id", "true AS rewatch", "false AS liked")
